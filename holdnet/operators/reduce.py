@@ -32,9 +32,11 @@ PRUNE, CONTRACT = "prune", "contract"
 def prune_step(graph: DataFrame, roles: DataFrame, keys: Keys = ()) -> DataFrame:
     """Drop every removable company and every stake touching one."""
     gone = roles.where(F.col("role") == REMOVABLE).select(*keys, "company")
-    return graph.join(
-        gone.withColumnRenamed("company", "owner"), [*keys, "owner"], "left_anti"
-    ).join(gone.withColumnRenamed("company", "owned"), [*keys, "owned"], "left_anti")
+    return (
+        graph.join(gone.withColumnRenamed("company", "owner"), [*keys, "owner"], "left_anti")
+        .join(gone.withColumnRenamed("company", "owned"), [*keys, "owned"], "left_anti")
+        .select(*keys, "owner", "owned", "share")
+    )
 
 
 def _first_pointers(roles: DataFrame, keys: Keys) -> DataFrame:
