@@ -339,14 +339,20 @@ def reach(
 def controllers_of(spark: SparkSession, graph: DataFrame, t: int, **kw) -> DataFrame:
     """Every company that controls ``t``: ``target, controller``.
 
-    Only companies with a path of stakes to ``t`` can matter, and every holder
-    of such a company has one too, so the control sets restricted to that
-    ancestor graph decide membership of ``t`` exactly. Each ancestor owning a
-    majority stake there expands, stopping once ``t`` joins.
+    A controller reaches ``t`` through companies it controls, and a company
+    held at most one half in total can join nobody's control set. So the
+    candidates are found by walking holder links back from ``t`` through
+    controllable companies only; every holder of such a company is a
+    candidate too, so control sets restricted to the candidates decide
+    membership of ``t`` exactly. Each candidate owning a majority stake there
+    expands, stopping once ``t`` joins.
     """
+    held = graph.groupBy("owned").agg(F.sum("share").alias("_held"))
+    controllable = held.where(F.col("_held") > half()).select("owned")
+    links = graph.join(controllable, "owned", "left_semi")
     seed = spark.range(1).select(F.lit(t).cast("bigint").alias("source"), F.lit(t).cast("bigint").alias("company"))
-    anc = reach(spark, graph, seed, reverse=True, job="ancestors", params={"t": t}).select("company")
-    sub = graph.join(anc.withColumnRenamed("company", "owner"), "owner", "left_semi").join(
+    anc = reach(spark, links, seed, reverse=True, job="ancestors", params={"t": t}).select("company")
+    sub = links.join(anc.withColumnRenamed("company", "owner"), "owner", "left_semi").join(
         anc.withColumnRenamed("company", "owned"), "owned", "left_semi"
     )
     starters = (

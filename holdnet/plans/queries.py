@@ -9,11 +9,12 @@ target differ (see :func:`holdnet.plans.common.default_pair`).
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdnet.functions.columns import KEPT, PROTECTED, SHARE, TOTAL
+from holdnet.functions.columns import SHARE, TOTAL
 from holdnet.operators import audit, changes, components, control, graph, reduce, reports, sites
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
@@ -29,6 +30,12 @@ DEFAULT_SITE = "s01"
 DEFAULT_K = 100
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what the query function ``name`` returns with its
+    default parameters, over the data folder's tables as views of their names."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+
+
 def _pair(spark, folder, s, t):
     if s is None or t is None:
         ds, dt = default_pair(spark, folder)
