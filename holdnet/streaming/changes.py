@@ -7,7 +7,7 @@ the same way. Because the register's state per key is the maximum over all
 candidates, applying batches is order-independent and idempotent: a late
 change never overrides a later-effective one already applied, a re-delivered
 change changes nothing, and a batch replayed after a failure overwrites its
-own folder. Re-delivered ids are also dropped on arrival.
+own folder.
 
 The register table is the snapshot (``holdings``) plus the candidates: keys
 without a candidate keep their snapshot rows, the others the winning ``set``.
@@ -48,11 +48,16 @@ def _upsert(root: str):
     return handle
 
 
-def start_change_stream(changes: DataFrame, root: str, dedupe_delay: str = "1 day", available_now: bool = True):
-    """Start applying a change stream; state and tables live under ``root``."""
-    arriving = changes.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["change_id"])
+def start_change_stream(changes: DataFrame, root: str, available_now: bool = True):
+    """Start applying a change stream; state and tables live under ``root``.
+
+    No watermark: a watermark would drop changes arriving behind it, and no
+    change may be dropped for lateness. Re-delivered ids are dropped within
+    each micro-batch; across batches the merge is idempotent, so a
+    re-delivery changes nothing and needs no unbounded streaming state.
+    """
     writer = (
-        arriving.writeStream.foreachBatch(_upsert(root))
+        changes.writeStream.foreachBatch(_upsert(root))
         .option("checkpointLocation", f"{root}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
