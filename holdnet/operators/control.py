@@ -115,9 +115,16 @@ def expand(
     job: str = "expand",
     params: dict | None = None,
     resume: bool = True,
+    closure: DataFrame | None = None,
 ) -> DataFrame:
     """Grow control sets from ``seeds`` (``keys..., company``) to their fixpoint.
 
+    With ``closure`` (``company, member``: every company reachable from
+    ``company`` along single majority stakes, see :func:`majority_closure`) a
+    company joining brings its whole majority closure into the same round.
+    The members are the same, in fewer rounds; round numbers then no longer
+    follow the one-step definition.
+
     ``graph`` holds ``owner, owned, share`` and whatever ``join`` needs to pair
     a frontier row with its stakes. With ``targets`` (``keys..., target``) an
     expansion stops as soon as all of its targets have joined. Returns the
@@ -132,15 +139,19 @@ def expand(
     nothing partial is returned.
     """
     keys = list(keys)
-    rounds = Rounds(spark, job, dict(params or {}, keys=tuple(keys)), (graph, seeds), resume=resume)
+    inputs = (graph, seeds) if closure is None else (graph, seeds, closure)
+    rounds = Rounds(spark, job, dict(params or {}, keys=tuple(keys), closure=closure is not None), inputs, resume=resume)
     last = rounds.last()
     if last is None:
         rounds.write(0, "graph", graph)
+        if closure is not None:
+            rounds.write(0, "closure", closure.select("company", "member"), reread=False)
         seed_rows = seeds.select(
             *keys,
             F.col("company").alias("owned"),
             F.lit(None).cast(TOTAL).alias("add"),
             F.lit(True).alias("joined"),
+            F.lit(True).alias("fresh"),
         ).distinct()
         n_targets = found = None
         if targets is not None:
@@ -151,6 +162,7 @@ def expand(
         rounds.complete(0, new=new_n, pending=None if n_targets is None else n_targets - found)
         last = rounds.last()
     g = rounds.read(0, "graph")
+    cl = rounds.read(0, "closure") if closure is not None else None
     tg = rounds.read(0, "targets") if targets is not None else None
     r = last["round"]
     new_n, pending_n = last["new"], last["pending"]
@@ -160,7 +172,7 @@ def expand(
             raise RoundLimitError(f"{job}: no fixpoint after {max_rounds} rounds")
         hist = rounds.read_upto(r - 1, "rows")
         members = hist.where("joined").select(*keys, "owned")
-        frontier = hist.where(F.col("joined") & (F.col("round") == r - 1)).select(
+        frontier = hist.where(F.col("fresh") & (F.col("round") == r - 1)).select(
             *keys, F.col("owned").alias("company")
         )
         if tg is not None:
@@ -168,24 +180,46 @@ def expand(
                 members.withColumnRenamed("owned", "target"), [*keys, "target"], "left_anti"
             ).select(*keys).distinct()
             frontier = frontier.join(open_keys, keys, "left_semi")
+        extra = None
+        if cl is not None:
+            # the majority closure of last round's newcomers joins now and contributes now
+            extra = (
+                frontier.join(cl, "company")
+                .select(*keys, F.col("member").alias("owned"))
+                .distinct()
+                .join(members, [*keys, "owned"], "left_anti")
+            )
+            frontier = frontier.unionByName(extra.select(*keys, F.col("owned").alias("company")))
+            members = members.unionByName(extra)
         contrib = (
             join(frontier, g)
             .groupBy(*keys, "owned")
             .agg(F.sum("share").cast(TOTAL).alias("add"))
             .join(members, [*keys, "owned"], "left_anti")
         )
-        prev = (
-            hist.where(~F.col("joined"))
-            .join(contrib.select(*keys, "owned"), [*keys, "owned"], "left_semi")
-            .groupBy(*keys, "owned")
-            .agg(F.sum("add").alias("_prev"))
+        # Running totals: this round's contributions plus the earlier ones of
+        # the same companies, in one aggregation over history and this round.
+        both = contrib.select(*keys, "owned", "add", F.lit(True).alias("_now")).unionByName(
+            hist.where(~F.col("joined")).select(*keys, "owned", "add", F.lit(False).alias("_now"))
         )
-        step = contrib.join(prev, [*keys, "owned"], "left").select(
-            *keys,
-            "owned",
-            "add",
-            ((F.col("add") + F.coalesce(F.col("_prev"), zero_total())) > half()).alias("joined"),
+        step = (
+            both.groupBy(*keys, "owned")
+            .agg(
+                F.sum(F.when(F.col("_now"), F.col("add"))).alias("add"),
+                F.sum("add").alias("_total"),
+                F.bool_or("_now").alias("_touched"),
+            )
+            .where("_touched")
+            .select(*keys, "owned", F.col("add").cast(TOTAL).alias("add"), (F.col("_total") > half()).alias("joined"))
+            .withColumn("fresh", F.col("joined"))
         )
+        if extra is not None:
+            step = step.unionByName(
+                extra.select(
+                    *keys, "owned", F.lit(None).cast(TOTAL).alias("add"),
+                    F.lit(True).alias("joined"), F.lit(False).alias("fresh"),
+                )
+            )
         if tg is not None:
             step = _flag_targets(step, tg, keys)
         new_n, found = _observed_write(rounds, r, step, tg is not None)
@@ -196,6 +230,43 @@ def expand(
     return rows.where("joined").select(*keys, F.col("owned").alias("company"), "round")
 
 
+def majority_closure(spark: SparkSession, graph: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS,
+                     resume: bool = True) -> DataFrame:
+    """Every pair (company, member) where ``member`` is reachable from ``company``
+    along stakes above one half; all such members are controlled by ``company``.
+
+    Path doubling: round ``k`` composes the pairs known so far with
+    themselves, so paths of length up to ``2^k`` are covered after ``k``
+    rounds. Its size is the sum over companies of their majority descendants.
+    """
+    rounds = Rounds(spark, "majority_closure", {}, (graph,), resume=resume)
+    last = rounds.last()
+    if last is None:
+        links = graph.where(F.col("share") > half()).select(
+            F.col("owner").alias("company"), F.col("owned").alias("member")
+        ).distinct()
+        obs = Observation("closure0")
+        rounds.write(0, "pairs", links.observe(obs, F.count(F.lit(1)).alias("n")), reread=False)
+        rounds.complete(0, n=int(obs.get["n"]))
+        last = rounds.last()
+    r, n = last["round"], last["n"]
+    while not last.get("fin"):
+        r += 1
+        if r > max_rounds:
+            raise RoundLimitError(f"majority closure: no fixpoint after {max_rounds} rounds")
+        pairs = rounds.read(r - 1, "pairs")
+        second = pairs.select(F.col("company").alias("member"), F.col("member").alias("_far"))
+        longer = pairs.join(second, "member").select("company", F.col("_far").alias("member"))
+        grown = pairs.unionByName(longer).where(F.col("company") != F.col("member")).distinct()
+        obs = Observation(f"closure{r}")
+        rounds.write(r, "pairs", grown.observe(obs, F.count(F.lit(1)).alias("n")), reread=False)
+        m = int(obs.get["n"])
+        rounds.complete(r, n=m, fin=1 if m == n else 0)
+        last = rounds.last()
+        n = m
+    return rounds.read(r, "pairs")
+
+
 def _flag_targets(rows: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
     flag = targets.select(*keys, F.col("target").alias("owned"), F.lit(True).alias("_is_target"))
     return rows.join(flag, [*keys, "owned"], "left").withColumn(
@@ -253,7 +324,9 @@ def controls(spark: SparkSession, graph: DataFrame, s: int, t: int, **kw) -> Dat
     )
 
 
-def decide_pairs(spark: SparkSession, graph: DataFrame, pairs: DataFrame, job: str = "pairs", **kw) -> DataFrame:
+def decide_pairs(
+    spark: SparkSession, graph: DataFrame, pairs: DataFrame, job: str = "pairs", accelerate: bool = False, **kw
+) -> DataFrame:
     """Decide many ``(source, target)`` pairs at once; one expansion per distinct source.
 
     Targets held at most one half in total are answered without expansion, and
@@ -267,7 +340,8 @@ def decide_pairs(spark: SparkSession, graph: DataFrame, pairs: DataFrame, job: s
         .join(held.where(F.col("_held") > half()).select("target"), "target", "left_semi")
     )
     seeds = open_pairs.select("source", F.col("source").alias("company")).distinct()
-    members = expand(spark, graph, seeds, targets=open_pairs, job=job, **kw)
+    closure = _closure_for(spark, graph, seeds, accelerate)
+    members = expand(spark, graph, seeds, targets=open_pairs, job=job, closure=closure, **kw)
     found = members.where(F.col("round") > 0).select(
         "source", F.col("company").alias("target"), F.lit(True).alias("_hit")
     )
@@ -276,7 +350,20 @@ def decide_pairs(spark: SparkSession, graph: DataFrame, pairs: DataFrame, job: s
     ).drop("_hit")
 
 
-def control_relation(spark: SparkSession, graph: DataFrame, **kw) -> DataFrame:
+# With ``accelerate``, below this many expansions the global majority closure
+# costs more than it saves.
+CLOSURE_MIN_SOURCES = 64
+
+
+def _closure_for(spark: SparkSession, graph: DataFrame, seeds: DataFrame, accelerate: bool) -> DataFrame | None:
+    if not accelerate:
+        return None
+    if seeds.select("source").distinct().limit(CLOSURE_MIN_SOURCES).count() < CLOSURE_MIN_SOURCES:
+        return None
+    return majority_closure(spark, graph)
+
+
+def control_relation(spark: SparkSession, graph: DataFrame, accelerate: bool = False, **kw) -> DataFrame:
     """Every pair of distinct companies where the first controls the second.
 
     Only owners of a majority stake can control anything, so only they seed an
@@ -287,7 +374,8 @@ def control_relation(spark: SparkSession, graph: DataFrame, **kw) -> DataFrame:
         .select(F.col("owner").alias("source"), F.col("owner").alias("company"))
         .distinct()
     )
-    members = expand(spark, graph, seeds, job="control_relation", **kw)
+    closure = majority_closure(spark, graph) if accelerate else None
+    members = expand(spark, graph, seeds, job="control_relation", closure=closure, **kw)
     return members.where(F.col("round") > 0).select("source", F.col("company").alias("target"))
 
 
@@ -336,7 +424,7 @@ def reach(
     return rounds.read_upto(r, "seen").withColumnRenamed("round", "depth")
 
 
-def controllers_of(spark: SparkSession, graph: DataFrame, t: int, **kw) -> DataFrame:
+def controllers_of(spark: SparkSession, graph: DataFrame, t: int, accelerate: bool = False, **kw) -> DataFrame:
     """Every company that controls ``t``: ``target, controller``.
 
     A controller reaches ``t`` through companies it controls, and a company
@@ -362,7 +450,10 @@ def controllers_of(spark: SparkSession, graph: DataFrame, t: int, **kw) -> DataF
     )
     seeds = starters.select("source", F.col("source").alias("company"))
     targets = starters.select("source", F.lit(t).cast("bigint").alias("target"))
-    members = expand(spark, sub, seeds, targets=targets, job="controllers_of", params={"t": t}, **kw)
+    members = expand(
+        spark, sub, seeds, targets=targets, job="controllers_of", params={"t": t},
+        closure=_closure_for(spark, sub, seeds, accelerate), **kw,
+    )
     return (
         members.where(F.col("company") == F.lit(t))
         .select(F.lit(t).cast("bigint").alias("target"), F.col("source").alias("controller"))

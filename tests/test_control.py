@@ -112,3 +112,19 @@ def test_decide_pairs_batch(spark):
     )
     got = {r.question_id: r.controls for r in control.decide_pairs(spark, g, pairs, job="t", resume=False).collect()}
     assert got == {1: True, 2: True, 3: True, 4: True, 5: False, 6: True}
+
+
+def test_majority_closure_acceleration_keeps_members(spark):
+    rng = random.Random(19)
+    stakes = []
+    for gid in range(30):
+        n = rng.randint(3, 9)
+        stakes += [(gid * 100 + o, gid * 100 + d, w) for o, d, w in random_graph(rng, n, rng.randint(2, 3 * n))]
+    g = _graph(spark, stakes)
+    plain = {(r.source, r.target) for r in control.control_relation(spark, g, resume=False).collect()}
+    fast = {(r.source, r.target) for r in control.control_relation(spark, g, accelerate=True, resume=False).collect()}
+    nodes = {x for o, d, _ in stakes for x in (o, d)}
+    exp = {(s, t) for s in nodes for t in brute.control_set(stakes, s) if t != s}
+    assert plain == fast == exp
+    closure = {(r.company, r.member) for r in control.majority_closure(spark, g, resume=False).collect()}
+    assert all(m in brute.control_set(stakes, c) for c, m in closure)
