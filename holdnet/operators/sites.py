@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdnet.functions.columns import SHARE
 from holdnet.operators import control
-from holdnet.operators.graph import consolidate, endpoints, site_boundary
+from holdnet.operators.graph import company_list, consolidate, endpoints, site_boundary
 from holdnet.operators.reduce import CONTRACT, PRUNE, Reduction, reduce_graph
 from holdnet.sources.register import register_rows, to_stakes
 
@@ -32,28 +32,45 @@ def merge_site_companies(rows: DataFrame) -> DataFrame:
     return endpoints(rows).select("company", F.lit(False).alias("is_boundary"))
 
 
+def shared_companies(rows: DataFrame) -> DataFrame:
+    """Per site, the companies that also appear on rows of another site."""
+    listed = company_list(rows).select("site", "company")
+    shared = listed.groupBy("company").agg(F.count(F.lit(1)).alias("_sites")).where(F.col("_sites") > 1)
+    return listed.join(shared.select("company"), "company", "left_semi").select("site", "company")
+
+
 def reduce_sites(
-    spark: SparkSession, rows: DataFrame, s: int, t: int, strict: bool = True, **kw
+    spark: SparkSession, rows: DataFrame, s: int, t: int, strict: bool = True,
+    protect_shared: bool = False, **kw,
 ) -> Reduction:
     """Reduce every site's fragment on its own, protecting s, t and the site's boundary.
 
     A site's stakes are its own N and V rows with a share; its boundary is the
-    owned companies of its V and I rows. With ``strict`` a row whose kind
-    letter is not N, V or I fails the job, naming the row.
+    owned companies of its V and I rows. With ``protect_shared`` every company
+    that also appears at another site is protected too: when an incoming copy
+    is missing, or a company is filed as local at two sites, the kinds alone
+    do not show that another site depends on it. With ``strict`` a row whose
+    kind letter is not N, V or I fails the job, naming the row.
     """
     rows = register_rows(rows, strict=strict)
     graph = consolidate(to_stakes(rows), ("site",))
     boundary = site_boundary(rows)
+    if protect_shared:
+        boundary = boundary.unionByName(shared_companies(rows)).distinct()
     return reduce_graph(
         spark, graph, s, t, keys=("site",), boundary=boundary, prune_first=True,
-        job="reduce_sites", **kw,
+        job="reduce_sites_shared" if protect_shared else "reduce_sites", **kw,
     )
 
 
 def controls_across_sites(spark: SparkSession, rows: DataFrame, s: int, t: int, **kw) -> DataFrame:
     """Decide whether ``s`` controls ``t`` from a site-split register: reduce every
-    site alone, merge the reduced sites as a bag and decide on the merged graph."""
-    reduced = reduce_sites(spark, rows, s, t, **kw)
+    site alone, merge the reduced sites as a bag and decide on the merged graph.
+
+    Companies present at several sites are protected at each of them, so the
+    answer equals the single-graph answer for any split, even when the
+    register misses incoming copies."""
+    reduced = reduce_sites(spark, rows, s, t, protect_shared=True, **kw)
     merged = merge_site_stakes(reduced.graph)
     return control.controls(spark, merged, s, t)
 

@@ -104,3 +104,11 @@ def test_roles_follow_first_match(spark):
     roles = {r.company: r.role for r in G.classify(g, ["site"], 1, 5).collect()}
     assert roles == {1: "protected", 5: "protected", 2: "absorbable", 4: "removable", 3: "kept"}
     assert whole_graph(to_stakes(df)).where(F.col("owner") == 1).count() == 1
+
+
+def test_missing_incoming_copy_keeps_the_answer(spark):
+    # site b lacks the I copy of 1 -> 2, so by kinds alone b would prune 2 (held 0.2 there)
+    rows = _rows(spark, [("a", 1, 2, "0.6", "V"), ("b", 9, 2, "0.2", "N"), ("b", 2, 3, "0.6", "N"),
+                         ("b", 4, 3, "0.1", "N")])
+    assert sites.controls_across_sites(spark, rows, 1, 3, resume=False).first().controls is True
+    assert brute.controls([(1, 2, "0.6"), (9, 2, "0.2"), (2, 3, "0.6"), (4, 3, "0.1")], 1, 3)
