@@ -39,6 +39,13 @@ def shared_companies(rows: DataFrame) -> DataFrame:
     return listed.join(shared.select("company"), "company", "left_semi").select("site", "company")
 
 
+def unprotected_shared(rows: DataFrame) -> DataFrame:
+    """Per site, companies that also appear at another site but that the site's
+    own V and I rows do not protect: where reducing that site alone by kinds
+    can lose stakes another site depends on."""
+    return shared_companies(rows).join(site_boundary(rows), ["site", "company"], "left_anti")
+
+
 def reduce_sites(
     spark: SparkSession, rows: DataFrame, s: int, t: int, strict: bool = True,
     protect_shared: bool = False, **kw,

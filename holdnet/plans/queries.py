@@ -300,6 +300,11 @@ def reduction_steps(
     return red.trace()
 
 
+def unprotected_shared_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, companies filed at another site too that the site's kinds leave unprotected."""
+    return sites.unprotected_shared(register_rows(read_table(spark, folder, "holdings")))
+
+
 def site_shrinkage(spark: SparkSession, folder: str, s: int | None = None, t: int | None = None, **kw) -> DataFrame:
     s, t = _pair(spark, folder, s, t)
     return sites.site_reduction_summary(spark, read_table(spark, folder, "holdings"), s, t, **kw)
