@@ -48,7 +48,7 @@ def unprotected_shared(rows: DataFrame) -> DataFrame:
 
 def reduce_sites(
     spark: SparkSession, rows: DataFrame, s: int, t: int, strict: bool = True,
-    protect_shared: bool = False, **kw,
+    protect_shared: bool = False, prune_first: bool = True, **kw,
 ) -> Reduction:
     """Reduce every site's fragment on its own, protecting s, t and the site's boundary.
 
@@ -65,19 +65,23 @@ def reduce_sites(
     if protect_shared:
         boundary = boundary.unionByName(shared_companies(rows)).distinct()
     return reduce_graph(
-        spark, graph, s, t, keys=("site",), boundary=boundary, prune_first=True,
+        spark, graph, s, t, keys=("site",), boundary=boundary, prune_first=prune_first,
         job="reduce_sites_shared" if protect_shared else "reduce_sites", **kw,
     )
 
 
-def controls_across_sites(spark: SparkSession, rows: DataFrame, s: int, t: int, **kw) -> DataFrame:
+def controls_across_sites(
+    spark: SparkSession, rows: DataFrame, s: int, t: int, prune_first: bool = False, **kw
+) -> DataFrame:
     """Decide whether ``s`` controls ``t`` from a site-split register: reduce every
     site alone, merge the reduced sites as a bag and decide on the merged graph.
 
     Companies present at several sites are protected at each of them, so the
     answer equals the single-graph answer for any split, even when the
-    register misses incoming copies."""
-    reduced = reduce_sites(spark, rows, s, t, protect_shared=True, **kw)
+    register misses incoming copies. Contraction alone (the default) also
+    drops removable companies and needs far fewer rounds than pruning first,
+    which peels one layer per round."""
+    reduced = reduce_sites(spark, rows, s, t, protect_shared=True, prune_first=prune_first, **kw)
     merged = merge_site_stakes(reduced.graph)
     return control.controls(spark, merged, s, t)
 
