@@ -388,8 +388,9 @@ def simultaneous_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.conflicting_changes(read_table(spark, folder, "stake_changes"))
 
 
-def unusable_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.rejected_changes(read_table(spark, folder, "stake_changes"))
+def unusable_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Changes that cannot be applied, with the reason; ``out`` is the quarantine table."""
+    return write_result(changes.rejected_changes(read_table(spark, folder, "stake_changes")), out)
 
 
 def _graph_as_of(spark, folder, ts) -> DataFrame:
@@ -458,14 +459,22 @@ def first_upload_folder(spark: SparkSession, folder: str) -> str:
 
 def decide_from_site_files(
     spark: SparkSession, folder: str, upload: str | None = None,
-    s: int | None = None, t: int | None = None, out: str | None = None, **kw,
+    s: int | None = None, t: int | None = None, out: str | None = None,
+    quarantine_out: str | None = None, **kw,
 ) -> DataFrame:
-    """Does s control t, from one upload folder of raw site files (one site per file)."""
+    """Does s control t, from one upload folder of raw site files (one site per file).
+
+    Bad lines are set aside with path, line number and reason (written to
+    ``quarantine_out`` when given); a folder without site files is an error.
+    """
     s, t = _pair(spark, folder, s, t)
     upload = upload or first_upload_folder(spark, folder)
     lines = site_files.folder_lines(read_table(spark, folder, "site_lines"), upload)
-    rows = site_files.good_rows(site_files.parse_lines(lines))
-    if rows.limit(1).count() == 0 and site_files.parse_lines(lines).limit(1).count() == 0:
+    parsed = site_files.parse_lines(lines)
+    if parsed.limit(1).count() == 0:
         raise ValueError(f"folder {upload!r} holds no site file")
+    if quarantine_out is not None:
+        write_result(site_files.quarantine(parsed), quarantine_out)
+    rows = site_files.good_rows(parsed)
     reg = rows.select("site", "owner", "owned", "share", "kind")
     return write_result(sites.controls_across_sites(spark, reg, s, t, **kw), out)
