@@ -29,7 +29,24 @@ DEFAULT_MAX_ROUNDS = 10_000
 JoinFn = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+# Graphs above this many rows are written partitioned by an owner bucket, so
+# that dynamic partition pruning lets each round read only the buckets of its
+# frontier's owners instead of the whole graph.
+ROWS_PER_BUCKET = 4_000_000
+MAX_BUCKETS = 4096
+
+
+def owner_bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def _equi_join(frontier: DataFrame, graph: DataFrame) -> DataFrame:
+    if "_bucket" in graph.columns:
+        buckets = int(graph.schema["_bucket"].metadata.get("buckets", 0)) or None
+        if buckets:
+            frontier = frontier.withColumn("_bucket", owner_bucket("company", buckets))
+            cond = (frontier["_bucket"] == graph["_bucket"]) & (frontier["company"] == graph["owner"])
+            return frontier.join(graph, cond).drop("owner", "company", "_bucket")
     return frontier.join(graph, frontier["company"] == graph["owner"]).drop("owner", "company")
 
 
@@ -116,6 +133,7 @@ def expand(
     params: dict | None = None,
     resume: bool = True,
     closure: DataFrame | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Grow control sets from ``seeds`` (``keys..., company``) to their fixpoint.
 
@@ -143,7 +161,13 @@ def expand(
     rounds = Rounds(spark, job, dict(params or {}, keys=tuple(keys), closure=closure is not None), inputs, resume=resume)
     last = rounds.last()
     if last is None:
-        rounds.write(0, "graph", graph)
+        obs = Observation("graph_rows")
+        rounds.write(0, "graph", graph.observe(obs, F.count(F.lit(1)).alias("n")), reread=False)
+        buckets = min(MAX_BUCKETS, -(-int(obs.get["n"]) // rows_per_bucket))
+        if buckets > 1 and join is _equi_join:
+            bucketed = rounds.read(0, "graph").withColumn("_bucket", owner_bucket("owner", buckets))
+            bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{rounds.path}/graph_buckets")
+            rounds.complete(-1, buckets=buckets)
         if closure is not None:
             rounds.write(0, "closure", closure.select("company", "member"), reread=False)
         seed_rows = seeds.select(
@@ -162,6 +186,14 @@ def expand(
         rounds.complete(0, new=new_n, pending=None if n_targets is None else n_targets - found)
         last = rounds.last()
     g = rounds.read(0, "graph")
+    marks = [m for m in rounds.progress() if m["round"] == -1]
+    if marks:
+        buckets = int(marks[0]["buckets"])
+        g = spark.read.parquet(f"{rounds.path}/graph_buckets")
+        g = g.select(
+            *[c for c in g.columns if c != "_bucket"],
+            F.col("_bucket").cast("int").alias("_bucket", metadata={"buckets": buckets}),
+        )
     cl = rounds.read(0, "closure") if closure is not None else None
     tg = rounds.read(0, "targets") if targets is not None else None
     r = last["round"]

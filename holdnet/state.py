@@ -151,7 +151,8 @@ class Rounds:
         return self._progress
 
     def last(self) -> dict | None:
-        done = self.progress()
+        """The latest completed round (negative rounds hold set-up facts, not rounds)."""
+        done = [r for r in self.progress() if r["round"] >= 0]
         return done[-1] if done else None
 
     def write(self, rnd: int, name: str, df: DataFrame, reread: bool = True) -> DataFrame | None:

@@ -128,3 +128,14 @@ def test_majority_closure_acceleration_keeps_members(spark):
     assert plain == fast == exp
     closure = {(r.company, r.member) for r in control.majority_closure(spark, g, resume=False).collect()}
     assert all(m in brute.control_set(stakes, c) for c, m in closure)
+
+
+def test_bucketed_graph_gives_the_same_members(spark):
+    rng = random.Random(23)
+    stakes = random_graph(rng, 40, 160)
+    g = _graph(spark, stakes)
+    seeds = spark.createDataFrame([(s, s) for s in range(1, 41)], "source bigint, company bigint")
+    plain = {(r.source, r.company) for r in control.expand(spark, g, seeds, resume=False).collect()}
+    split = {(r.source, r.company) for r in control.expand(spark, g, seeds, resume=False, rows_per_bucket=10).collect()}
+    exp = {(s, c) for s in range(1, 41) for c in brute.control_set(stakes, s)}
+    assert plain == split == exp
