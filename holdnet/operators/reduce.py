@@ -178,22 +178,22 @@ class Reduction:
         parts = []
         for prev, cur in zip(self.steps, self.steps[1:]):
             k = prev["round"]
-            phase = PRUNE if cur["phase"] == 0 else CONTRACT
+            if cur["n"] == prev["n"] and cur["pos"] == 0:
+                continue  # the step that ended pruning removed nothing
+            phase = PRUNE if prev["phase"] == 0 else CONTRACT
             before = endpoints(self.rounds.read(k, "g"), keys)
             after = endpoints(self.rounds.read(cur["round"], "g"), keys)
             gone = before.join(after, [*keys, "company"], "left_anti").where(
                 ~F.col("company").isin(*self.ids)
             )
-            roles = self.rounds.read(k, "roles").select(*keys, "company", "role")
             if phase == CONTRACT:
                 ctl = self.rounds.read(k, "ctl").select(*keys, "company", F.lit(True).alias("_abs"))
-                roles = roles.join(ctl, [*keys, "company"], "left")
+                gone = gone.join(ctl, [*keys, "company"], "left")
                 outcome = F.when(F.col("_abs"), F.lit("absorbed")).otherwise(F.lit("dropped"))
             else:
-                roles = roles.withColumn("_abs", F.lit(None))
                 outcome = F.lit("removed")
             parts.append(
-                gone.join(roles, [*keys, "company"], "left").select(
+                gone.select(
                     *keys,
                     F.lit(phase).alias("phase"),
                     F.lit(int(cur["pos"])).alias("round"),
@@ -242,8 +242,8 @@ def reduce_graph(
     if not steps:
         if boundary is not None:
             rounds.write(0, "boundary", boundary.select(*keys, "company").distinct(), reread=False)
-        rounds.write(0, "g", graph.select(*keys, "owner", "owned", "share"), reread=False)
-        rounds.complete(0, phase=0 if prune_first else 1, pos=0, fin=0)
+        n0 = _write_graph(rounds, 0, graph.select(*keys, "owner", "owned", "share"))
+        rounds.complete(0, phase=0 if prune_first else 1, pos=0, fin=0, n=n0)
         steps = rounds.progress()
     bnd = rounds.read(0, "boundary") if boundary is not None else None
     while not steps[-1]["fin"]:
@@ -252,6 +252,17 @@ def reduce_graph(
         if k >= max_rounds:
             raise RoundLimitError(f"{job}: no fixpoint after {max_rounds} rounds")
         g = rounds.read(k, "g")
+        if phase == 0:
+            # one write per pruning round: the pruned graph; no stake lost means no
+            # company was removable, since every company has a stake
+            roles = classify(g, list(keys), s, t, bnd).select(*keys, "company", "role")
+            m = _write_graph(rounds, k + 1, prune_step(g, roles, list(keys)))
+            if m == cur["n"]:
+                rounds.complete(k + 1, phase=1, pos=0, fin=1 if prune_only else 0, n=m)
+            else:
+                rounds.complete(k + 1, phase=0, pos=rnd + 1, fin=0, n=m)
+            steps = rounds.progress()
+            continue
         obs = Observation(f"roles{k}")
         roles = classify(g, list(keys), s, t, bnd).select(*keys, "company", "role", "parent")
         rounds.write(
@@ -266,22 +277,23 @@ def reduce_graph(
         )
         n_rem, n_abs = int(obs.get["rem"]), int(obs.get["abs"])
         roles = rounds.read(k, "roles")
-        if phase == 0 and n_rem == 0:
-            phase, rnd = 1, 0
-            if prune_only:
-                n_abs = n_rem = 0
-        if phase == 0:
-            nxt = prune_step(g, roles, list(keys))
-        elif n_rem == 0 and n_abs == 0:
-            rounds.complete(k + 1, phase=phase, pos=rnd, fin=1)
+        if n_rem == 0 and n_abs == 0:
+            rounds.complete(k + 1, phase=phase, pos=rnd, fin=1, n=cur["n"])
             steps = rounds.progress()
             break
-        else:
-            ctl = resolve_controllers(spark, roles, list(keys), rounds, tag=f"ptr{k}")
-            ctl = rounds.write(k, "ctl", ctl)
-            nxt = contract_step(g, roles, ctl, list(keys))
-        rounds.write(k + 1, "g", nxt, reread=False)
-        rounds.complete(k + 1, phase=phase, pos=rnd + 1, fin=0)
+        ctl = resolve_controllers(spark, roles, list(keys), rounds, tag=f"ptr{k}")
+        ctl = rounds.write(k, "ctl", ctl)
+        m = _write_graph(rounds, k + 1, contract_step(g, roles, ctl, list(keys)))
+        rounds.complete(k + 1, phase=phase, pos=rnd + 1, fin=0, n=m)
         steps = rounds.progress()
-    # the final marker only records that step k was the fixpoint
-    return Reduction(rounds, keys, ids, [x for x in steps if not x["fin"]])
+    # a final marker without a graph only records that its step was the fixpoint
+    done = [x for x in steps if not x["fin"]]
+    if steps[-1]["fin"] and prune_only:
+        done = steps
+    return Reduction(rounds, keys, ids, done)
+
+
+def _write_graph(rounds: Rounds, k: int, g: DataFrame) -> int:
+    obs = Observation(f"g{k}")
+    rounds.write(k, "g", g.observe(obs, F.count(F.lit(1)).alias("n")), reread=False)
+    return int(obs.get["n"])
