@@ -28,17 +28,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Part of every state folder's name; changes whenever the layout of round
+# state changes, so a run never resumes from state it cannot read.
+STATE_VERSION = 3
+
+_state_dir: str | None = None
+
+
 class RoundLimitError(RuntimeError):
     """An iterative job reached its round limit before its fixpoint."""
 
 
+def use_state_dir(path: str | None) -> None:
+    """Keep the state of iterative jobs under ``path`` instead of the session's
+    checkpoint directory (``None`` goes back to the session's)."""
+    global _state_dir
+    _state_dir = path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
+    """Where iterative jobs keep their state.
+
+    The configured ``spark.checkpoint.dir`` itself, not the per-application
+    folder Spark creates inside it, so a restarted application finds the
+    rounds an earlier one completed.
+    """
+    if _state_dir:
+        return _state_dir.rstrip("/")
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-            "spark.checkpoint.dir", None
-        )
+        root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -133,7 +153,7 @@ class Rounds:
         root: str | None = None,
     ):
         self.spark = spark
-        key = repr(sorted(params.items())) + "#" + fingerprint(*inputs)
+        key = f"v{STATE_VERSION}#" + repr(sorted(params.items())) + "#" + fingerprint(*inputs)
         digest = hashlib.sha1(key.encode()).hexdigest()[:20]
         if not resume:
             digest += "-" + uuid.uuid4().hex[:8]

@@ -139,3 +139,19 @@ def test_bucketed_graph_gives_the_same_members(spark):
     split = {(r.source, r.company) for r in control.expand(spark, g, seeds, resume=False, rows_per_bucket=10).collect()}
     exp = {(s, c) for s in range(1, 41) for c in brute.control_set(stakes, s)}
     assert plain == split == exp
+
+
+def test_stopped_expansion_resumes_from_its_last_round(spark):
+    import uuid
+
+    import pytest
+
+    from holdnet.state import RoundLimitError
+
+    base = (uuid.uuid4().int % 10**9) * 10  # fresh company ids, so no earlier state matches
+    stakes = [(base + 1, base + 2, ".6"), (base + 2, base + 3, ".6"), (base + 3, base + 4, ".6")]
+    g = _graph(spark, stakes)
+    with pytest.raises(RoundLimitError):
+        control.control_set(spark, g, base + 1, max_rounds=1).collect()
+    rows = {r.company - base: r.round for r in control.control_set(spark, g, base + 1).collect()}
+    assert rows == {2: 1, 3: 2, 4: 3}
