@@ -19,6 +19,7 @@ from holdnet.operators import audit, changes, components, control, graph, reduce
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
 from holdnet.sources.register import read_table, register_rows, to_stakes
+from holdnet.state import Rounds
 
 # Default points in time for the history queries: inside the span of change
 # effective times, and that span's two ends.
@@ -475,6 +476,12 @@ def decide_from_site_files(
         raise ValueError(f"folder {upload!r} holds no site file")
     if quarantine_out is not None:
         write_result(site_files.quarantine(parsed), quarantine_out)
-    rows = site_files.good_rows(parsed)
+    # parse once: the typed rows are the job's first state table, which also
+    # keeps the line checks out of the reduction's generated code
+    parsed_state = Rounds(spark, "site_file_rows", {"upload": upload}, (lines,))
+    if parsed_state.last() is None:
+        parsed_state.write(0, "rows", site_files.good_rows(parsed), reread=False)
+        parsed_state.complete(0)
+    rows = parsed_state.read(0, "rows")
     reg = rows.select("site", "owner", "owned", "share", "kind")
     return write_result(sites.controls_across_sites(spark, reg, s, t, **kw), out)
