@@ -75,3 +75,63 @@ def components(links):
         if len(grp) >= 2 and x in r[x]:
             out[x] = min(grp)
     return out
+
+
+
+def _roles(g, prot, s):
+    """Role and parent of every company of a consolidated graph, first match wins."""
+    held, top, owns, by_source, companies = defaultdict(Decimal), {}, set(), {}, set()
+    for (o, d), w in g.items():
+        companies |= {o, d}
+        owns.add(o)
+        held[d] += w
+        if d not in top or (w, -o) > (top[d][0], -top[d][1]):
+            top[d] = (w, o)
+        if o == s:
+            by_source[d] = w
+    out = {}
+    for c in companies:
+        if c in prot:
+            out[c] = ("protected", None)
+        elif c not in owns or held[c] <= HALF:
+            out[c] = ("removable", None)
+        elif (c in top and top[c][0] > HALF and held[c] - top[c][0] <= HALF) or by_source.get(c, 0) > HALF:
+            out[c] = ("absorbable", s if by_source.get(c, 0) > HALF else top[c][1])
+        else:
+            out[c] = ("kept", None)
+    return out
+
+
+def reduce(g, s, t, prune_first, boundary=()):
+    """The reduced graph by the stated pruning and contraction rules."""
+    prot = {s, t} | set(boundary)
+    if prune_first:
+        while True:
+            r = _roles(g, prot, s)
+            gone = {c for c, (role, _) in r.items() if role == "removable"}
+            if not gone:
+                break
+            g = {k: w for k, w in g.items() if k[0] not in gone and k[1] not in gone}
+    while True:
+        r = _roles(g, prot, s)
+        if not any(role in ("removable", "absorbable") for role, _ in r.values()):
+            return g
+        controller = {}
+        for c, (role, parent) in r.items():
+            if role != "absorbable":
+                continue
+            seen, u = {c}, parent
+            while r[u][0] == "absorbable" and u not in seen:
+                seen.add(u)
+                u = r[u][1]
+            if r[u][0] in ("kept", "protected"):
+                controller[c] = u
+        new = defaultdict(Decimal)
+        for (o, d), w in g.items():
+            if r[d][0] not in ("kept", "protected"):
+                continue
+            u = o if r[o][0] in ("kept", "protected") else controller.get(o)
+            if u is None or u == d:
+                continue
+            new[(u, d)] += w
+        g = dict(new)

@@ -112,3 +112,25 @@ def test_missing_incoming_copy_keeps_the_answer(spark):
                          ("b", 4, 3, "0.1", "N")])
     assert sites.controls_across_sites(spark, rows, 1, 3, resume=False).first().controls is True
     assert brute.controls([(1, 2, "0.6"), (9, 2, "0.2"), (2, 3, "0.6"), (4, 3, "0.1")], 1, 3)
+
+
+def test_reduced_graph_equals_the_rules(spark):
+    rng = random.Random(29)
+    data = []
+    for gid in range(80):
+        n = rng.randint(3, 10)
+        data += [(gid, o, d, w) for o, d, w in random_graph(rng, n, rng.randint(3, 3 * n))]
+    df = spark.createDataFrame([(g, o, d, Decimal(w)) for g, o, d, w in data], "gid bigint, owner bigint, owned bigint, share decimal(18,12)")
+    g = G.consolidate(df, ("gid",))
+    per = {}
+    for gid, o, d, w in data:
+        per.setdefault(gid, [])
+        per[gid].append((o, d, w))
+    for prune_first in (True, False):
+        red = reduce_graph(spark, g, 1, 2, keys=("gid",), prune_first=prune_first, resume=False)
+        got = {(r.gid, r.owner, r.owned): r.share.normalize() for r in red.graph.collect()}
+        exp = {}
+        for gid, stakes in per.items():
+            for (o, d), w in brute.reduce(dict(brute.consolidated(stakes)), 1, 2, prune_first).items():
+                exp[(gid, o, d)] = w.normalize()
+        assert got == exp, prune_first
