@@ -134,3 +134,14 @@ def test_reduced_graph_equals_the_rules(spark):
             for (o, d), w in brute.reduce(dict(brute.consolidated(stakes)), 1, 2, prune_first).items():
                 exp[(gid, o, d)] = w.normalize()
         assert got == exp, prune_first
+
+
+def test_reduction_round_limit_is_an_error(spark):
+    import pytest
+
+    from holdnet.state import RoundLimitError
+
+    rows = _rows(spark, TWO_SITE)
+    g = whole_graph(to_stakes(rows))
+    with pytest.raises(RoundLimitError):
+        reduce_graph(spark, g, 1, 11, max_rounds=1, resume=False)
