@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,11 +31,12 @@ from holdnet.llm.scratch import discard, in_parts, save
 
 BLOCK = 256
 MAX_BITS = 18
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 # White space as the tokenizers' split pattern knows it. No token crosses from other text into white space, so
 # a text's tokens are those of its pieces, each with the white space before it.
 SPACES = r"\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+SIMPLE = re.compile(f" ?[^{SPACES}]+")
 
 
 class WordEncoder:
@@ -43,16 +45,32 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        line_break = self._ids("\n")
+        self.line_break = np.frombuffer(line_break, "<u4") if len(line_break) == 4 else None
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, thousands in one text where line breaks keep them apart."""
+        lines = [p for p in pieces if SIMPLE.fullmatch(p)] if self.line_break is not None else []
+        for low in range(0, len(lines), 4096):
+            part = lines[low : low + 4096]
+            ids = self._ids("\n".join(part))
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_break)
+            starts = [0, *(ends + 4).tolist()]
+            self.known.update(zip(part, (ids[a:b] for a, b in zip(starts, [*ends.tolist(), len(ids)]))))
+        for piece in pieces:
+            if piece not in self.known:
+                self.known[piece] = self._ids(piece)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         pieces = [PIECE.findall(t) for t in texts]
-        new = list({p for own in pieces for p in own if p not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
+        there = set(chain.from_iterable(pieces))
+        if len(self.known) + len(there) > CACHED_WORDS:
             self.known.clear()
-            new = list({p for own in pieces for p in own})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        self._learn([p for p in there if p not in self.known])
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
