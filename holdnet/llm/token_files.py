@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -31,7 +31,7 @@ from holdnet.llm.scratch import discard, in_parts, save
 
 BLOCK = 256
 MAX_BITS = 18
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 # White space as the tokenizers' split pattern knows it. No token crosses from other text into white space, so
 # a text's tokens are those of its pieces, each with the white space before it.
 SPACES = r"\t-\r \x85\xa0  -     　"
@@ -208,8 +208,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     discard(spark, plain_path)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of a token folder, decoded: ``shard, doc_id, n_tokens, ids`` (32-bit little-endian integers)."""
+def _decoder(spark: SparkSession, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that turns stored rows into ``shard, doc_id, n_tokens, ids``."""
     rows = spark.read.parquet(f"{folder}/codebook").collect()  # one row for each id of the vocabulary
     lengths = np.zeros(max((r.id for r in rows), default=0) + 1, np.uint8)
     lengths[[r.id for r in rows]] = [r.bits for r in rows]
@@ -223,8 +223,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             ids = [data[a:b] for a, b in zip((ends - 4 * sizes).tolist(), ends.tolist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())], ["shard", "doc_id", "n_tokens", "ids"])
 
-    stored = spark.read.parquet(f"{folder}/documents").select("shard", "doc_id", "n_tokens", "checkpoints", "payload")
-    return stored.mapInArrow(unpack, "shard int, doc_id bigint, n_tokens bigint, ids binary")
+    return unpack
+
+
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents").select("shard", "doc_id", "n_tokens", "checkpoints", "payload")
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of a token folder, decoded: ``shard, doc_id, n_tokens, ids`` (32-bit little-endian integers)."""
+    return _stored(spark, folder).mapInArrow(_decoder(spark, folder), "shard int, doc_id bigint, n_tokens bigint, ids binary")
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,13 +241,14 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``doc_id``, ``start`` (the number of ids before it), ``n_tokens`` and
     ``ids_crc32`` of its decoded ids.
     """
+    unpack = _decoder(spark, folder)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpack(batches):
             found = pa.array([zlib.crc32(ids) for ids in batch.column(3).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], ["shard", "doc_id", "n_tokens", "ids_crc32"])
 
-    found = read_token_files(spark, folder).mapInArrow(check, "shard int, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
+    found = _stored(spark, folder).mapInArrow(check, "shard int, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
     found, _ = save(found, "token-index")
     shards = found.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = shards.select("shard", (F.sum("n").over(W.orderBy("shard")) - F.col("n")).alias("before"))
