@@ -61,7 +61,10 @@ def checked_kind(kind: str | Column = "kind", context: Column | None = None) ->
 def plain_decimal(col: str | Column) -> Column:
     """Render a decimal in plain notation without trailing zeros: 0.6, 1, 0.333333333333."""
     c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
+    # Whole numbers have no exponent in any mode, so the point is set by hand.
+    digits = F.lpad((F.abs(c) * F.lit(10**12)).cast(DecimalType(38, 0)).cast("string"), 40, "0")
+    whole = F.regexp_replace(F.substring(digits, 1, 28), "^0+(?=.)", "")
+    text = F.concat(F.when(c < 0, "-").otherwise(""), whole, F.lit("."), F.substring(digits, 29, 12))
     trimmed = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
     return F.regexp_replace(trimmed, r"\.$", "")
 

@@ -29,24 +29,7 @@ DEFAULT_MAX_ROUNDS = 10_000
 JoinFn = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-# Graphs above this many rows are written partitioned by an owner bucket, so
-# that dynamic partition pruning lets each round read only the buckets of its
-# frontier's owners instead of the whole graph.
-ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 4096
-
-
-def owner_bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def _equi_join(frontier: DataFrame, graph: DataFrame) -> DataFrame:
-    if "_bucket" in graph.columns:
-        buckets = int(graph.schema["_bucket"].metadata.get("buckets", 0)) or None
-        if buckets:
-            frontier = frontier.withColumn("_bucket", owner_bucket("company", buckets))
-            cond = (frontier["_bucket"] == graph["_bucket"]) & (frontier["company"] == graph["owner"])
-            return frontier.join(graph, cond).drop("owner", "company", "_bucket")
     return frontier.join(graph, frontier["company"] == graph["owner"]).drop("owner", "company")
 
 
@@ -133,7 +116,6 @@ def expand(
     params: dict | None = None,
     resume: bool = True,
     closure: DataFrame | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Grow control sets from ``seeds`` (``keys..., company``) to their fixpoint.
 
@@ -161,13 +143,7 @@ def expand(
     rounds = Rounds(spark, job, dict(params or {}, keys=tuple(keys), closure=closure is not None), inputs, resume=resume)
     last = rounds.last()
     if last is None:
-        obs = Observation("graph_rows")
-        rounds.write(0, "graph", graph.observe(obs, F.count(F.lit(1)).alias("n")), reread=False)
-        buckets = min(MAX_BUCKETS, -(-int(obs.get["n"]) // rows_per_bucket))
-        if buckets > 1 and join is _equi_join:
-            bucketed = rounds.read(0, "graph").withColumn("_bucket", owner_bucket("owner", buckets))
-            bucketed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{rounds.path}/graph_buckets")
-            rounds.complete(-1, buckets=buckets)
+        rounds.write(0, "graph", graph, reread=False)
         if closure is not None:
             rounds.write(0, "closure", closure.select("company", "member"), reread=False)
         seed_rows = seeds.select(
@@ -186,14 +162,6 @@ def expand(
         rounds.complete(0, new=new_n, pending=None if n_targets is None else n_targets - found)
         last = rounds.last()
     g = rounds.read(0, "graph")
-    marks = [m for m in rounds.progress() if m["round"] == -1]
-    if marks:
-        buckets = int(marks[0]["buckets"])
-        g = spark.read.parquet(f"{rounds.path}/graph_buckets")
-        g = g.select(
-            *[c for c in g.columns if c != "_bucket"],
-            F.col("_bucket").cast("int").alias("_bucket", metadata={"buckets": buckets}),
-        )
     cl = rounds.read(0, "closure") if closure is not None else None
     tg = rounds.read(0, "targets") if targets is not None else None
     r = last["round"]
@@ -372,7 +340,7 @@ def decide_pairs(
         .join(held.where(F.col("_held") > half()).select("target"), "target", "left_semi")
     )
     seeds = open_pairs.select("source", F.col("source").alias("company")).distinct()
-    closure = _closure_for(spark, graph, seeds, accelerate)
+    closure = majority_closure(spark, graph) if accelerate else None
     members = expand(spark, graph, seeds, targets=open_pairs, job=job, closure=closure, **kw)
     found = members.where(F.col("round") > 0).select(
         "source", F.col("company").alias("target"), F.lit(True).alias("_hit")
@@ -382,19 +350,6 @@ def decide_pairs(
     ).drop("_hit")
 
 
-# With ``accelerate``, below this many expansions the global majority closure
-# costs more than it saves.
-CLOSURE_MIN_SOURCES = 64
-
-
-def _closure_for(spark: SparkSession, graph: DataFrame, seeds: DataFrame, accelerate: bool) -> DataFrame | None:
-    if not accelerate:
-        return None
-    if seeds.select("source").distinct().limit(CLOSURE_MIN_SOURCES).count() < CLOSURE_MIN_SOURCES:
-        return None
-    return majority_closure(spark, graph)
-
-
 def control_relation(spark: SparkSession, graph: DataFrame, accelerate: bool = False, **kw) -> DataFrame:
     """Every pair of distinct companies where the first controls the second.
 
@@ -411,6 +366,26 @@ def control_relation(spark: SparkSession, graph: DataFrame, accelerate: bool = F
     return members.where(F.col("round") > 0).select("source", F.col("company").alias("target"))
 
 
+def top_group_relation(spark: SparkSession, graph: DataFrame, **kw) -> DataFrame:
+    """The part of the control relation that groups need: pairs of top companies and those below.
+
+    A company held one half or less has no controller, so it is top, and what it
+    controls is not, unless both control each other. These expand first; then
+    only the majority owners that none of them controls. A company between a top
+    and its group never expands, which leaves out most pairs of a deep group.
+    """
+    owners = graph.where(F.col("share") > half()).select(F.col("owner").alias("source")).distinct()
+    held = graph.groupBy(F.col("owned").alias("source")).agg(F.sum("share").alias("held"))
+    controllable = held.where(F.col("held") > half()).select("source")
+    pairs = lambda seeds, job: expand(spark, graph, seeds.withColumn("company", F.col("source")), job=job, **kw).where(
+        "round > 0"
+    ).select("source", F.col("company").alias("target"))
+    free = pairs(owners.join(controllable, "source", "left_anti"), "free_groups")
+    covered = free.select(F.col("target").alias("source")).distinct()
+    rest = owners.join(controllable, "source", "left_semi").join(covered, "source", "left_anti")
+    return free.unionByName(pairs(rest, "circular_groups"))
+
+
 def reach(
     spark: SparkSession,
     links: DataFrame,
@@ -578,3 +553,28 @@ def largest_groups(groups: DataFrame, k: int = 100) -> DataFrame:
 
     w = Window.orderBy(F.col("members").desc(), F.col("parent").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "parent", "members")
+
+
+def explain_control(spark: SparkSession, graph: DataFrame, s: int, t: int, max_rounds: int = DEFAULT_MAX_ROUNDS, **kw) -> DataFrame:
+    """Why ``s`` controls ``t``: ``owner, owned, share, owner_round, owned_round``.
+
+    Starting from ``t``, every company is proved by the stakes held in it by
+    companies that joined the control set in earlier rounds, and those owners
+    are proved in turn. No rows if ``s`` does not control ``t`` or is ``t``.
+    """
+    members = expand(spark, graph, _seed(spark, s), job="explain_control", params={"s": s}, **kw).select("company", "round")
+    state = Rounds(spark, "explain_control_links", {}, resume=False)
+    owners = members.select(F.col("company").alias("owner"), F.col("round").cast("int").alias("owner_round"))
+    owned = members.select(F.col("company").alias("owned"), F.col("round").cast("int").alias("owned_round"))
+    links = graph.where("share > 0").join(owners, "owner").join(owned, "owned").where("owner_round < owned_round")
+    links = state.write(0, "links", links.select("owner", "owned", F.col("share").cast(TOTAL).alias("share"), "owner_round", "owned_round"))
+    back = links.select(F.col("owned").alias("source"), F.col("owner").alias("target"))
+    needed = state.write(0, "needed", links.where(F.col("owned") == t).select("owned").distinct())
+    frontier = needed
+    for r in range(1, max_rounds + 1):
+        owners_of = frontier.join(back, F.col("owned") == F.col("source")).select(F.col("target").alias("owned"))
+        frontier = state.write(r, "needed", owners_of.where(F.col("owned") != s).distinct().join(needed, "owned", "left_anti"))
+        if frontier.isEmpty():
+            return links.join(needed, "owned", "left_semi").select(*links.columns)
+        needed = state.read_upto(r, "needed").select("owned")
+    raise RoundLimitError(f"explain_control: not proved after {max_rounds} rounds")

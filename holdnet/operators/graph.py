@@ -164,6 +164,25 @@ def ownership_profile(graph: DataFrame, keys: Keys = (), source: int | None = No
     return prof.select(*cols)
 
 
+def _majority_profile(graph: DataFrame, keys: list[str], source: int | None) -> DataFrame:
+    """What the roles need of each company, from sums and maxima of plain numbers only.
+
+    ``top_holder`` is a holder above one half. There can be two where a company
+    is held more than once over; the roles follow neither of them then.
+    """
+    held = graph.select(*keys, F.col("owned").alias("company"), "share", "owner", F.lit(False).alias("owns"))
+    holds = graph.select(*keys, F.col("owner").alias("company"), F.lit(None).cast(SHARE), F.lit(None).cast("bigint"), F.lit(True))
+    aggs = [
+        F.coalesce(F.sum("share"), zero_total()).cast(TOTAL).alias("held_share"),
+        F.max("share").alias("top_share"),
+        F.max(F.when(F.col("share") > half(), F.col("owner"))).alias("top_holder"),
+        F.bool_or("owns").alias("owns_any"),
+    ]
+    if source is not None:
+        aggs.append(F.max(F.when(F.col("owner") == F.lit(source), F.col("share"))).alias("source_share"))
+    return held.union(holds).groupBy(*keys, "company").agg(*aggs)
+
+
 def classify(
     graph: DataFrame,
     keys: Keys = (),
@@ -181,9 +200,9 @@ def classify(
     * ``kept``: only a coalition could control it.
 
     A company with no stake gets no row. Returns ``keys, company, role, parent``
-    plus the profile columns.
+    and the figures behind them.
     """
-    prof = ownership_profile(graph, keys, source)
+    prof = _majority_profile(graph, list(keys), source)
     protected: Column = F.lit(False)
     ids = [x for x in (source, target) if x is not None]
     if ids:

@@ -171,7 +171,8 @@ class Reduction:
         """One row per company a step removed: ``keys..., phase, round, company, outcome``.
 
         A company is listed in the step after which it is no longer an endpoint
-        of the graph; its outcome comes from its role in that step: absorbed
+        of the graph, so one between two removable companies goes with them, in
+        the round that takes its last stake. Its outcome comes from its role in that step: absorbed
         into a resolved controller, removed by pruning, or dropped.
         """
         keys = list(self.keys)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,13 +102,29 @@ def export_gexf(rows: DataFrame, site: str) -> DataFrame:
     return out
 
 
+def in_order(doc: DataFrame) -> DataFrame:
+    return doc.orderBy("_sec", "_ord", "line")
+
+
 def write_gexf(doc: DataFrame, path: str) -> None:
-    """Write a document from :func:`export_gexf` as text, lines in section order.
+    """Write a document from :func:`export_gexf` as one text file.
 
-    The global sort range-partitions the lines, so the part files, read in
-    name order, are the document; no single task has to hold a whole site.
+    Spark sorts and writes the lines in parts, each by its own task; the parts
+    are then copied one after another into the file, a buffer at a time.
     """
-    doc.orderBy("_sec", "_ord", "line").select("line").write.mode("overwrite").text(path)
+    spark = doc.sparkSession
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    target, parts = hadoop.fs.Path(path), hadoop.fs.Path(f"{path}-parts-{uuid.uuid4().hex}")
+    in_order(doc).select("line").write.text(parts.toString())
+    store = target.getFileSystem(conf)
+    out = store.create(target, True)
+    for part in sorted((st.getPath() for st in store.listStatus(parts)), key=lambda p: p.getName()):
+        if part.getName().startswith("part-"):
+            source = store.open(part)
+            hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            source.close()
+    out.close()
+    store.delete(parts, True)
 
 
 def firm_control_report(control_set: DataFrame, firms: DataFrame) -> DataFrame:

@@ -42,4 +42,4 @@ def write_result(df: DataFrame, out: str | None, partition_by: tuple[str, ...] =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(out)
-    return df.sparkSession.read.parquet(out).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)

@@ -182,12 +182,12 @@ def full_control_relation(spark: SparkSession, folder: str, out: str | None = No
 
 
 def group_parents(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    rel = control.control_relation(spark, graph_of(spark, folder), **kw)
+    rel = control.top_group_relation(spark, graph_of(spark, folder), **kw)
     return control.ultimate_parents(rel)
 
 
 def group_sizes(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    rel = control.control_relation(spark, graph_of(spark, folder), **kw)
+    rel = control.top_group_relation(spark, graph_of(spark, folder), **kw)
     return control.corporate_groups(rel, read_table(spark, folder, "holdings"))
 
 
@@ -365,14 +365,20 @@ def site_gexf(spark: SparkSession, folder: str, site: str = DEFAULT_SITE, out: s
     doc = reports.export_gexf(read_table(spark, folder, "holdings"), site)
     if out is not None:
         reports.write_gexf(doc, out)
-    return doc.select("section", "line")
+    return reports.in_order(doc).select("section", "line")
 
 
 # --- change history -------------------------------------------------------------
 
 
-def current_register(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.apply_changes(read_table(spark, folder, "holdings"), read_table(spark, folder, "stake_changes"))
+def current_register(
+    spark: SparkSession, folder: str, out: str | None = None, quarantine_out: str | None = None
+) -> DataFrame:
+    """The register after all changes, written to ``out``; ignored changes go to ``quarantine_out``."""
+    changed = read_table(spark, folder, "stake_changes")
+    if quarantine_out is not None:
+        write_result(changes.rejected_changes(changed), quarantine_out)
+    return write_result(changes.apply_changes(read_table(spark, folder, "holdings"), changed), out)
 
 
 def register_as_of(spark: SparkSession, folder: str, ts: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -472,7 +478,8 @@ def decide_from_site_files(
     upload = upload or first_upload_folder(spark, folder)
     lines = site_files.folder_lines(read_table(spark, folder, "site_lines"), upload)
     parsed = site_files.parse_lines(lines)
-    if parsed.limit(1).count() == 0:
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    if lines.where(~name.rlike("^[_.]")).isEmpty():
         raise ValueError(f"folder {upload!r} holds no site file")
     if quarantine_out is not None:
         write_result(site_files.quarantine(parsed), quarantine_out)
@@ -485,3 +492,46 @@ def decide_from_site_files(
     rows = parsed_state.read(0, "rows")
     reg = rows.select("site", "owner", "owned", "share", "kind")
     return write_result(sites.controls_across_sites(spark, reg, s, t, **kw), out)
+
+
+def decide_from_folder(
+    spark: SparkSession, files: str, s: int, t: int, quarantine_out: str | None = None, **kw
+) -> DataFrame:
+    """Does s control t, from a folder of raw site files on storage.
+
+    One row: ``source, target, controls, site_files, good_lines, bad_lines``. Bad
+    lines go to ``quarantine_out`` with file, line number and reason. A folder
+    without site files is an error; one whose files hold nothing gets its row.
+    """
+    n_files = site_files.count_site_files(spark, files)
+    if n_files == 0:
+        raise ValueError(f"folder {files!r} holds no site file")
+    state = Rounds(spark, "site_folder", {"files": files}, resume=False)
+    parsed = state.write(0, "lines", site_files.parse_lines(site_files.read_text_folder(spark, files)))
+    counts = parsed.agg(F.count_if(F.col("reason").isNull()).alias("good"), F.count("reason").alias("bad")).first()
+    if quarantine_out is not None:
+        write_result(site_files.quarantine(parsed), quarantine_out)
+    rows = site_files.good_rows(parsed).select("site", "owner", "owned", "share", "kind")
+    return sites.controls_across_sites(spark, rows, s, t, **kw).select(
+        "source", "target", "controls", F.lit(n_files).cast("bigint").alias("site_files"),
+        F.lit(counts.good).cast("bigint").alias("good_lines"), F.lit(counts.bad).cast("bigint").alias("bad_lines"),
+    )
+
+
+def groups_over_time(spark: SparkSession, folder: str, times: tuple[datetime, ...] = (DEFAULT_FROM, DEFAULT_TO), **kw) -> DataFrame:
+    """Each top company's group size at several times of the register: ``as_of, parent, members``."""
+    found = None
+    for ts in sorted(set(times)):
+        rel = control.top_group_relation(spark, _graph_as_of(spark, folder, ts), **kw)
+        sizes = rel.join(control.top_companies(rel), "source", "left_semi").groupBy(F.col("source").alias("parent")).agg(
+            F.count("*").alias("members")
+        )
+        sizes = sizes.select(_ts(ts).alias("as_of"), "parent", "members")
+        found = sizes if found is None else found.unionByName(sizes)
+    return found
+
+
+def stakes_behind_control(spark: SparkSession, folder: str, s: int | None = None, t: int | None = None, **kw) -> DataFrame:
+    """The stakes through which control passes from s to t, none if s does not control t."""
+    s, t = _pair(spark, folder, s, t)
+    return control.explain_control(spark, graph_of(spark, folder), s, t, **kw)

@@ -8,19 +8,22 @@ folders under the session's checkpoint directory. Writing each round:
   the number of rounds;
 * survives the loss of executors, because the state lives in shared storage
   instead of executor memory;
-* lets a stopped job resume from its last completed round: a run folder is
-  named after the job, its parameters and its input, and a small progress
-  table records which rounds are complete.
+* lets a stopped job resume from its last completed round, if its state has a
+  folder of its own (:func:`use_state_dir`): there a run is named after the
+  job, its parameters and the files it reads, with their sizes and times, and
+  a small progress table records which rounds are complete.
+
+Without such a folder every run keeps to a new one, so that runs at the same
+time never meet.
 
 The checkpoint directory is read from the session (``spark.checkpoint.dir``
-or ``SparkContext.setCheckpointDir``). Only a local-mode session without one
-gets a fresh temporary folder; a cluster session without one is an error.
+or ``SparkContext.setCheckpointDir``). A session without one gets a new folder in
+its default file system, which has to be a shared one on a cluster.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -40,8 +43,9 @@ class RoundLimitError(RuntimeError):
 
 
 def use_state_dir(path: str | None) -> None:
-    """Keep the state of iterative jobs under ``path`` instead of the session's
-    checkpoint directory (``None`` goes back to the session's)."""
+    """Keep the state of iterative jobs under ``path`` and resume the stopped ones
+    found there. One run at a time may use it; ``None`` goes back to new folders
+    under the session's checkpoint directory."""
     global _state_dir
     _state_dir = path
 
@@ -60,25 +64,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        fs = sc._jvm.org.apache.hadoop.fs
+        store = fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        if store.getUri().getScheme() == "file" and not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; iterative jobs need a shared folder for their state"
             )
-        root = tempfile.mkdtemp(prefix="holdnet-state-")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(store.makeQualified(fs.Path(f"/tmp/holdnet-state-{uuid.uuid4().hex}")).toString())
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
 def fingerprint(*frames: DataFrame) -> str:
-    """Identity of the inputs: their analysed plans and the files they read."""
-    parts = []
+    """Identity of the inputs: their analysed plans and the files they read.
+
+    Files count with size and modification time, so a table that was replaced
+    in place is another input. Every folder is listed once.
+    """
+    parts, folders = [], {}
     for df in frames:
+        sc = df.sparkSession.sparkContext
+        conf, path_of = sc._jsc.hadoopConfiguration(), sc._jvm.org.apache.hadoop.fs.Path
         parts.append(str(df.semanticHash()))
-        try:
-            parts.extend(sorted(df.inputFiles()))
-        except Exception:
-            parts.append("?")
+        for file in sorted(df.inputFiles()):
+            folder = file.rpartition("/")[0]
+            if folder not in folders:
+                path = path_of(sc._jvm.java.net.URI(folder))
+                folders[folder] = {
+                    st.getPath().toUri().getPath(): (st.getLen(), st.getModificationTime())
+                    for st in path.getFileSystem(conf).listStatus(path)
+                }
+            parts.append(f"{file}{folders[folder].get(sc._jvm.java.net.URI(file).getPath())}")
     return "|".join(parts)
 
 
@@ -139,8 +155,9 @@ class _Markers:
 class Rounds:
     """The state folder of one run of an iterative job.
 
-    ``resume=True`` picks up the rounds a previous run with the same job name,
-    parameters and inputs completed; ``resume=False`` starts a fresh folder.
+    Under :func:`use_state_dir`, ``resume=True`` picks up the rounds that a stopped
+    run with the same job name, parameters and inputs completed. Any other run
+    starts a new folder.
     """
 
     def __init__(
@@ -153,10 +170,12 @@ class Rounds:
         root: str | None = None,
     ):
         self.spark = spark
-        key = f"v{STATE_VERSION}#" + repr(sorted(params.items())) + "#" + fingerprint(*inputs)
-        digest = hashlib.sha1(key.encode()).hexdigest()[:20]
-        if not resume:
-            digest += "-" + uuid.uuid4().hex[:8]
+        resume = resume and _state_dir is not None
+        if resume:
+            key = f"v{STATE_VERSION}#" + repr(sorted(params.items())) + "#" + fingerprint(*inputs)
+            digest = hashlib.sha1(key.encode()).hexdigest()[:20]
+        else:
+            digest = uuid.uuid4().hex
         self.path = f"{(root or checkpoint_root(spark))}/{job}-{digest}"
         self._markers = _Markers(spark, f"{self.path}/_progress")
         self._progress = [] if not resume else None

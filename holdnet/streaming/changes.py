@@ -82,7 +82,7 @@ def register_view(spark: SparkSession, snapshot: DataFrame, root: str) -> DataFr
 
 def register_from_change_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the change stream over ``stake_changes`` to the end and return the register."""
-    root = root or job_dir(spark, "stream_stake_changes", folder)
+    root = root or job_dir(spark, "stream_stake_changes")
     query = start_change_stream(stream_table(spark, folder, "stake_changes"), root)
     query.awaitTermination()
     return register_view(spark, read_table(spark, folder, "holdings"), root)

@@ -1,11 +1,15 @@
 import random
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import brute
 from graphs import CASES, random_graph
 from holdnet.operators import control
+from holdnet.plans import queries
+from holdnet.state import RoundLimitError, use_state_dir
 
 GRAPH = "gid bigint, owner bigint, owned bigint, share decimal(18,12)"
 
@@ -130,28 +134,68 @@ def test_majority_closure_acceleration_keeps_members(spark):
     assert all(m in brute.control_set(stakes, c) for c, m in closure)
 
 
-def test_bucketed_graph_gives_the_same_members(spark):
+def test_many_expansions_equal_the_definition(spark):
     rng = random.Random(23)
     stakes = random_graph(rng, 40, 160)
-    g = _graph(spark, stakes)
     seeds = spark.createDataFrame([(s, s) for s in range(1, 41)], "source bigint, company bigint")
-    plain = {(r.source, r.company) for r in control.expand(spark, g, seeds, resume=False).collect()}
-    split = {(r.source, r.company) for r in control.expand(spark, g, seeds, resume=False, rows_per_bucket=10).collect()}
-    exp = {(s, c) for s in range(1, 41) for c in brute.control_set(stakes, s)}
-    assert plain == split == exp
-
-
-def test_stopped_expansion_resumes_from_its_last_round(spark):
-    import uuid
-
-    import pytest
-
-    from holdnet.state import RoundLimitError
-
-    base = (uuid.uuid4().int % 10**9) * 10  # fresh company ids, so no earlier state matches
-    stakes = [(base + 1, base + 2, ".6"), (base + 2, base + 3, ".6"), (base + 3, base + 4, ".6")]
-    g = _graph(spark, stakes)
-    with pytest.raises(RoundLimitError):
-        control.control_set(spark, g, base + 1, max_rounds=1).collect()
-    rows = {r.company - base: r.round for r in control.control_set(spark, g, base + 1).collect()}
-    assert rows == {2: 1, 3: 2, 4: 3}
+    found = {(r.source, r.company) for r in control.expand(spark, _graph(spark, stakes), seeds).collect()}
+    assert found == {(s, c) for s in range(1, 41) for c in brute.control_set(stakes, s)}
+
+
+def test_stopped_expansion_resumes_from_its_last_round(spark, scratch):
+    g = _graph(spark, [(1, 2, ".6"), (2, 3, ".6"), (3, 4, ".6")])
+    use_state_dir(scratch)
+    try:
+        with pytest.raises(RoundLimitError):
+            control.control_set(spark, g, 1, max_rounds=1).collect()
+        first = {str(p): p.stat().st_mtime_ns for p in Path(scratch).rglob("round=1/*.parquet")}
+        rows = {r.company: r.round for r in control.control_set(spark, g, 1).collect()}
+        again = {str(p): p.stat().st_mtime_ns for p in Path(scratch).rglob("round=1/*.parquet")}
+    finally:
+        use_state_dir(None)
+    assert rows == {2: 1, 3: 2, 4: 3} and first == again != {}
+
+
+@pytest.mark.parametrize("resumable", [False, True])
+def test_a_replaced_register_gives_new_answers(spark, scratch, resumable):
+    def register(stakes):
+        rows = [("s", o, d, Decimal(w), "N", None) for o, d, w in stakes]
+        spark.createDataFrame(rows, "site string, owner bigint, owned bigint, share decimal(18,12), kind string, filed_at timestamp").write.mode(
+            "overwrite"
+        ).parquet(f"{scratch}/data/holdings.parquet")
+
+    def answers():
+        return (
+            {r.company for r in queries.controlled_companies(spark, f"{scratch}/data", s=1).collect()},
+            queries.decide_control(spark, f"{scratch}/data", s=1, t=3).first().controls,
+            queries.decide_across_sites(spark, f"{scratch}/data", s=1, t=3).first().controls,
+            [(r.owner, r.owned, float(r.share)) for r in queries.reduced_graph(spark, f"{scratch}/data", s=1, t=3).collect()],
+        )
+
+    use_state_dir(f"{scratch}/state" if resumable else None)
+    try:
+        register([(1, 2, ".6"), (2, 3, ".6")])
+        assert answers() == ({2, 3}, True, True, [(1, 3, 0.6)])
+        register([(1, 2, ".6"), (2, 3, ".1"), (2, 9, ".7")])
+        assert answers() == ({2, 9}, False, False, [(1, 3, 0.1)])
+    finally:
+        use_state_dir(None)
+
+
+def test_groups_without_all_pairs(spark):
+    rng = random.Random(31)
+    for _ in range(4):
+        stakes = random_graph(rng, 25, 70)
+        g = _graph(spark, stakes)
+        sets = {c: brute.control_set(stakes, c) - {c} for c in range(1, 26)}
+        tops = {u for u in sets if sets[u] and all(x in sets[u] for x in sets if u in sets[x])}
+        found = {(r.company, r.ultimate_parent) for r in control.ultimate_parents(control.top_group_relation(spark, g)).collect()}
+        assert found == {(c, u) for u in tops for c in sets[u]}
+
+
+def test_stakes_behind_control_prove_it(spark):
+    stakes = [(1, 2, ".6"), (1, 3, ".6"), (2, 4, ".3"), (3, 4, ".3"), (9, 4, ".4"), (4, 5, ".6"), (1, 6, ".9"), (5, 2, ".1")]
+    rows = control.explain_control(spark, _graph(spark, stakes), 1, 5).collect()
+    assert {(r.owner, r.owned, r.owner_round, r.owned_round) for r in rows} == {(1, 2, 0, 1), (1, 3, 0, 1), (2, 4, 1, 2), (3, 4, 1, 2), (4, 5, 2, 3)}
+    assert 5 in brute.control_set([(r.owner, r.owned, r.share) for r in rows], 1)
+    assert control.explain_control(spark, _graph(spark, stakes), 1, 9).count() == control.explain_control(spark, _graph(spark, stakes), 1, 1).count() == 0

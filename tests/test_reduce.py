@@ -145,3 +145,10 @@ def test_reduction_round_limit_is_an_error(spark):
     g = whole_graph(to_stakes(rows))
     with pytest.raises(RoundLimitError):
         reduce_graph(spark, g, 1, 11, max_rounds=1, resume=False)
+
+
+def test_a_company_goes_with_its_last_stake(spark):
+    """20 owns 21 owns 22: the ends are removable, and 21 has no stake left after them."""
+    g = spark.createDataFrame([(20, 21, Decimal("0.6")), (21, 22, Decimal("0.6"))], "owner bigint, owned bigint, share decimal(18,12)")
+    trace = reduce_graph(spark, g, 1, 11).trace().collect()
+    assert {(r.phase, r.round, r.company, r.outcome) for r in trace} == {("prune", 1, c, "removed") for c in (20, 21, 22)}
