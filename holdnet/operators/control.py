@@ -459,7 +459,7 @@ def controllers_of(spark: SparkSession, graph: DataFrame, t: int, accelerate: bo
     targets = starters.select("source", F.lit(t).cast("bigint").alias("target"))
     members = expand(
         spark, sub, seeds, targets=targets, job="controllers_of", params={"t": t},
-        closure=_closure_for(spark, sub, seeds, accelerate), **kw,
+        closure=majority_closure(spark, sub) if accelerate else None, **kw,
     )
     return (
         members.where(F.col("company") == F.lit(t))
