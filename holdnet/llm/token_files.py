@@ -14,10 +14,12 @@ checkpoint, and many blocks are decoded side by side.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,47 +33,65 @@ from holdnet.llm.scratch import discard, in_parts, save
 
 BLOCK = 256
 MAX_BITS = 18
-CACHED_WORDS = 300_000
-# White space as the tokenizers' split pattern knows it. No token crosses from other text into white space, so
-# a text's tokens are those of its pieces, each with the white space before it.
-SPACES = r"\t-\r \x85\xa0  -     　"
-PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-SIMPLE = re.compile(f" ?[^{SPACES}]+")
+CACHED_WORDS = 500_000
+# White space as the tokenizers' split pattern knows it, and letters that are letters in every version of Unicode.
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+# No token crosses from other text into white space, or from letters into punctuation. So a text's tokens are those
+# of its pieces: words before white space or punctuation, and the rest with the white space before it.
+WORD = re.compile(f" ?[{LETTERS}]+")
+PIECE = re.compile(rf" ?[{LETTERS}]++(?![^{SPACES}!-/:-@\[-`{{-~])|[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+# Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as the characters from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = dict(zip(sorted({*range(256)} - VISIBLE), range(256, 512)))
+
+
+def splits_at_words(settings: dict) -> bool:
+    """Whether a tokenizer's texts can be encoded piece by piece."""
+    split = settings["pre_tokenizer"] or {}
+    return (
+        settings["normalizer"] is None
+        and settings["truncation"] is None
+        and settings["padding"] is None
+        and (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and all(re.fullmatch(rf"[!-/:-@\[-`{{-~][^{SPACES}]*", t["content"]) for t in settings["added_tokens"])
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+    )
 
 
-class WordEncoder:
-    """Encodes texts piece by piece and remembers the pieces' ids."""
+class Encoder(dict):
+    """Encodes texts and remembers the ids of their pieces."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        line_break = self._ids("\n")
-        self.line_break = np.frombuffer(line_break, "<u4") if len(line_break) == 4 else None
+        self.model = self.tokenizer.model
+        self.by_piece = splits_at_words(json.loads(tokenizer_json))
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, thousands in one text where line breaks keep them apart."""
-        lines = [p for p in pieces if SIMPLE.fullmatch(p)] if self.line_break is not None else []
-        for low in range(0, len(lines), 4096):
-            part = lines[low : low + 4096]
-            ids = self._ids("\n".join(part))
-            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_break)
-            starts = [0, *(ends + 4).tolist()]
-            self.known.update(zip(part, (ids[a:b] for a, b in zip(starts, [*ends.tolist(), len(ids)]))))
-        for piece in pieces:
-            if piece not in self.known:
-                self.known[piece] = self._ids(piece)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        pieces = [PIECE.findall(t) for t in texts]
-        there = set(chain.from_iterable(pieces))
-        if len(self.known) + len(there) > CACHED_WORDS:
-            self.known.clear()
-        self._learn([p for p in there if p not in self.known])
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if WORD.fullmatch(piece):
+            characters = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = array("I", [t.id for t in self.model.tokenize(characters)]).tobytes()
+        else:
+            ids = self._ids(piece)
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit integers."""
+        if not self.by_piece:
+            return self._ids(text)
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """A tokenizer's encoder, which a Python worker keeps from task to task."""
+    return Encoder(tokenizer_json)
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -167,9 +187,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encode = encoder(shared.value).encode
         for batch in in_parts(batches, "text"):
-            found = [ids + end for ids in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
+            found = [encode(t or "") + end for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     plain = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, "doc_id bigint, ids binary")

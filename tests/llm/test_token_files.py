@@ -1,12 +1,14 @@
 import heapq
+import json
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from holdnet.llm.token_files import BLOCK, Codebook, WordEncoder, code_lengths, read_token_files, token_index, write_token_files
+from holdnet.llm.token_files import BLOCK, Codebook, Encoder, code_lengths, read_token_files, token_index, write_token_files
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -16,12 +18,29 @@ def tokenizer():
     return Tokenizer.from_file(FILE)
 
 
+def whole(tokenizer, texts):
+    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_pieces_give_the_ids_of_whole_texts(tokenizer, documents):
     texts = [r.text for r in documents.limit(60).collect()]
-    texts += ["", " ", "a  b   c\n\n  d\t\te ", "　x\xa0 y\x85z \x1c q", "it's 's  's", "a<|endoftext|> b <|endoftext|>", "日本 語  x", "  lead"]
-    encoder = WordEncoder(tokenizer.to_str())
-    wanted = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert encoder.encode(texts) == wanted == encoder.encode(texts)
+    texts += ["", " ", "a  b   c\n\n  d\t\te ", "　x\xa0 y\x85z \x1c q", "it's 's  's", "a<|endoftext|> b <|endoftext|>", "日本 語  x", "  lead"]
+    draw = random.Random(4)
+    marks = [*"aBéÿɏʰжß'’.,-_«×÷½7٣日\u0301\u200b\U0001f600 \n\t\xa0\x1c", "  ", " the", "'s", "n't", "<|endoftext|>"]
+    texts += ["".join(draw.choices(marks, k=draw.randint(1, 12))) for _ in range(20_000)]
+    encoder = Encoder(tokenizer.to_str())
+    wanted = whole(tokenizer, texts)
+    assert encoder.by_piece
+    assert [encoder.encode(t) for t in texts] == wanted == [encoder.encode(t) for t in texts]
+
+
+def test_other_tokenizers_get_whole_texts(tokenizer):
+    """A tokenizer that puts a space before each text can't have it cut."""
+    settings = json.loads(tokenizer.to_str())
+    settings["pre_tokenizer"]["add_prefix_space"] = True
+    encoder = Encoder(json.dumps(settings))
+    texts = ["one, two", "three"]
+    assert [encoder.encode(t) for t in texts] == whole(encoder.tokenizer, texts)
 
 
 def test_code_lengths_are_the_best():
