@@ -72,7 +72,8 @@ class Encoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if WORD.fullmatch(piece):
-            characters = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            plain = piece.isascii()
+            characters = piece.replace(" ", "Ġ") if plain else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             ids = array("I", [t.id for t in self.model.tokenize(characters)]).tobytes()
         else:
             ids = self._ids(piece)
@@ -188,23 +189,32 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode
+        total = np.zeros(0, np.int64)
         for batch in in_parts(batches, "text"):
             found = [encode(t or "") + end for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
+            own = np.bincount(np.frombuffer(b"".join(found), "<u4"), minlength=len(total))
+            own[: len(total)] += total
+            total = own
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), pa.nulls(len(found), pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()], pa.binary())], names)
 
-    plain = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, "doc_id bigint, ids binary")
+    # Each task adds one row that holds no document but the task's number of every id.
+    names = ["doc_id", "ids", "counts"]
+    plain = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, "doc_id bigint, ids binary, counts binary")
     plain, plain_path = save(plain, "token-ids")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in in_parts(batches, "ids"):
-            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
-            own[: len(total)] += total
-            total = own
+        for batch in batches:
+            for counts in batch.column(0).to_pylist():
+                own = np.frombuffer(counts, np.int64)
+                total = np.pad(total, (0, max(0, len(own) - len(total))))
+                total[: len(own)] += own
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["id", "n"])
 
-    counted = plain.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    sums = plain.where("counts is not null").select("counts").mapInArrow(add_up, "id bigint, n bigint")
+    counted = sums.groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(counted.id.max()) + 1 if len(counted) else 1, np.int64)
     counts[counted.id] = counted.n
     lengths = code_lengths(counts)
@@ -222,10 +232,15 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                 ["doc_id", "n_tokens", "checkpoints", "payload"],
             )
 
-    packed = plain.mapInArrow(pack, "doc_id bigint, n_tokens bigint, checkpoints binary, payload binary")
+    packed = plain.where("ids is not null").select("doc_id", "ids").mapInArrow(
+        pack, "doc_id bigint, n_tokens bigint, checkpoints binary, payload binary"
+    )
+    # Sorting reads its input twice, the first time to find the ranges. So it gets a table.
+    packed, packed_path = save(packed, "token-codes")
+    discard(spark, plain_path)
     ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens")
     ordered.select(F.spark_partition_id().alias("shard"), "*").write.parquet(f"{folder}/documents")
-    discard(spark, plain_path)
+    discard(spark, packed_path)
 
 
 def _decoder(spark: SparkSession, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
