@@ -14,12 +14,8 @@ checkpoint, and many blocks are decoded side by side.
 
 from __future__ import annotations
 
-import json
-import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,72 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from holdnet.llm.scratch import discard, in_parts, save
+from holdnet.llm.token_encoder import encoder
 
 BLOCK = 256
 MAX_BITS = 18
-CACHED_WORDS = 500_000
-# White space as the tokenizers' split pattern knows it, and letters that are letters in every version of Unicode.
-SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-# No token crosses from other text into white space, or from letters into punctuation. So a text's tokens are those
-# of its pieces: words before white space or punctuation, and the rest with the white space before it.
-WORD = re.compile(f" ?[{LETTERS}]+")
-PIECE = re.compile(rf" ?[{LETTERS}]++(?![^{SPACES}!-/:-@\[-`{{-~])|[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-# Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as the characters from 256 on.
-VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_CHARACTERS = dict(zip(sorted({*range(256)} - VISIBLE), range(256, 512)))
-
-
-def splits_at_words(settings: dict) -> bool:
-    """Whether a tokenizer's texts can be encoded piece by piece."""
-    split = settings["pre_tokenizer"] or {}
-    return (
-        settings["normalizer"] is None
-        and settings["truncation"] is None
-        and settings["padding"] is None
-        and (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and all(re.fullmatch(rf"[!-/:-@\[-`{{-~][^{SPACES}]*", t["content"]) for t in settings["added_tokens"])
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
-    )
-
-
-class Encoder(dict):
-    """Encodes texts and remembers the ids of their pieces."""
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
-        self.by_piece = splits_at_words(json.loads(tokenizer_json))
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if WORD.fullmatch(piece):
-            plain = piece.isascii()
-            characters = piece.replace(" ", "Ġ") if plain else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            ids = array("I", [t.id for t in self.model.tokenize(characters)]).tobytes()
-        else:
-            ids = self._ids(piece)
-        self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as little-endian unsigned 32-bit integers."""
-        if not self.by_piece:
-            return self._ids(text)
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
-
-
-@lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> Encoder:
-    """A tokenizer's encoder, which a Python worker keeps from task to task."""
-    return Encoder(tokenizer_json)
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -190,12 +126,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode
         total = np.zeros(0, np.int64)
-        for batch in in_parts(batches, "text"):
-            found = [encode(t or "") + end for t in batch.column(1).to_pylist()]
-            own = np.bincount(np.frombuffer(b"".join(found), "<u4"), minlength=len(total))
+        for batch in in_parts(batches, "text", 8_000_000):  # longer parts repeat more of their words
+            found = encode(batch.column(1), end)
+            own = np.bincount(np.frombuffer(found.buffers()[2], "<u4"), minlength=len(total))
             own[: len(total)] += total
             total = own
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), pa.nulls(len(found), pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), found, pa.nulls(len(found), pa.binary())], names)
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()], pa.binary())], names)
 
     # Each task adds one row that holds no document but the task's number of every id.

@@ -5,10 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from holdnet.llm.token_files import BLOCK, Codebook, Encoder, code_lengths, read_token_files, token_index, write_token_files
+from holdnet.llm.token_encoder import Encoder
+from holdnet.llm.token_files import BLOCK, Codebook, code_lengths, read_token_files, token_index, write_token_files
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -31,7 +33,19 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer, documents):
     encoder = Encoder(tokenizer.to_str())
     wanted = whole(tokenizer, texts)
     assert encoder.by_piece
-    assert [encoder.encode(t) for t in texts] == wanted == [encoder.encode(t) for t in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == wanted == encoder.encode(pa.array(texts)).to_pylist()
+    part = pa.array([None, *texts]).slice(5, 9000)
+    assert encoder.encode(part, b"stop").to_pylist() == [ids + b"stop" for ids in wanted[4:9004]]
+    assert encoder.encode(pa.array([None, "", None], pa.string()), b"stop").to_pylist() == [b"stop"] * 3
+    assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_a_full_memory_changes_nothing(tokenizer, documents, monkeypatch):
+    monkeypatch.setattr("holdnet.llm.token_encoder.CACHED_CHARACTERS", 500)
+    texts = [r.text for r in documents.limit(60).collect()]
+    encoder = Encoder(tokenizer.to_str())
+    found = [ids for i in range(0, 60, 5) for ids in encoder.encode(pa.array(texts[i : i + 5])).to_pylist()]
+    assert found == whole(tokenizer, texts)
 
 
 def test_other_tokenizers_get_whole_texts(tokenizer):
@@ -39,8 +53,8 @@ def test_other_tokenizers_get_whole_texts(tokenizer):
     settings = json.loads(tokenizer.to_str())
     settings["pre_tokenizer"]["add_prefix_space"] = True
     encoder = Encoder(json.dumps(settings))
-    texts = ["one, two", "three"]
-    assert [encoder.encode(t) for t in texts] == whole(encoder.tokenizer, texts)
+    texts = ["one, two", "", "three"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == whole(encoder.tokenizer, texts)
 
 
 def test_code_lengths_are_the_best():
