@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from holdnet.llm.scratch import in_parts
 
-# 1: the word counts, 0: it is ignored. Whichever three of 15 words are replaced, one of these still hits.
-MASKS = ("1111011", "11001000111", "11010110001")
+# 1: the word counts, 0: it is ignored. Whichever two of 12 words or three of 15 are replaced, one of these still hits.
+MASKS = ("1111011", "11001000111", "11010110001", "1000110111")
 OFFSETS = [np.array([i for i, c in enumerate(mask) if c == "1"]) for mask in MASKS]
 MIXERS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % 2**64 for i in range(8)], np.uint64)
 WORDS_A_PASS = 5_000_000
@@ -49,12 +49,17 @@ def seed_hashes(ids: np.ndarray, mask: int) -> tuple[np.ndarray, np.ndarray]:
     return places, mixed ^ (mixed >> np.uint64(29)) ^ np.uint64(mask)
 
 
-def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch in which words in place outweigh replaced ones the most."""
+def longest_stretch(equal: np.ndarray) -> tuple[int, int]:
+    """Start and end of the longest stretch, from one word in place to another, with four in five words in place."""
     total = np.concatenate([[0], np.cumsum(np.where(equal, 1, REPLACED))])
-    low = np.minimum.accumulate(total)
-    end = int((total - low).argmax())
-    return int(np.flatnonzero(total[: end + 1] == low[end])[-1]), end
+    starts, ends = np.flatnonzero(equal), np.flatnonzero(equal) + 1
+    if not len(starts):
+        return 0, 0
+    # The highest total at each end or after it falls from end to end, so the last end that a start can reach is found by bisection.
+    ahead = np.maximum.accumulate(total[ends][::-1])
+    last = ends[len(ends) - 1 - np.searchsorted(ahead, total[starts])]
+    longest = int((last - starts).argmax())
+    return int(starts[longest]), int(last[longest])
 
 
 @dataclass
@@ -96,18 +101,21 @@ class BenchmarkIndex:
             there = self.items[item]
             first, last = max(0, start), min(len(ids), start + len(there))
             equal = ids[first:last] == there[first - start : last - start]
-            a, b = best_stretch(equal)
-            if (n := int(equal[a:b].sum())) >= min_words:
-                best[item] = max(best[item], (n, first + a, b - a))
-        return [(self.names[item], first, length, n) for item, (n, first, length) in sorted(best.items())]
+            a, b = longest_stretch(equal)
+            whole = len(there) >= min_words and 5 * equal.sum() >= 4 * len(there)
+            if whole or b - a >= min_words:
+                best[item] = max(best[item], (b - a, int(equal[a:b].sum()), first + a))
+        return [(self.names[item], first, length, n) for item, (length, n, first) in sorted(best.items())]
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
     Returns, per document and item, the longest overlap: ``doc_id``,
-    ``item_id``, ``first_word`` and ``n_words`` in the text, and ``n_equal``, the
-    words in place, at least ``min_words`` and four in five. Clean documents give
+    ``item_id``, ``first_word`` and ``n_words`` in the text, from one word in place
+    to another, and ``n_equal``, the words in place, at least four in five. An
+    overlap has ``min_words`` words or more, or is a whole item of that length
+    with words replaced at its ends. Clean documents give
     no row, as do null and empty texts. Items and passages of fewer than
     ``min_words`` words say too little to count. Rows that repeat an id each count.
 

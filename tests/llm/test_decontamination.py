@@ -1,7 +1,7 @@
 import random
 from itertools import combinations
 
-from holdnet.llm.decontamination import MASKS, benchmark_overlaps, without_benchmark_text, words_of
+from holdnet.llm.decontamination import MASKS, BenchmarkIndex, benchmark_overlaps, without_benchmark_text, words_of
 
 ITEM = "a train leaves at noon and drives north for three hours before it turns back to where it came from".split()
 
@@ -15,6 +15,16 @@ def test_masks_survive_any_three_replaced_words():
         )
 
 
+def test_every_place_of_replaced_words_in_short_items():
+    for size, most in ((15, 3), (13, 2), (12, 2)):
+        index = BenchmarkIndex.of([("item", " ".join(ITEM[:size]))])
+        for n in range(1, most + 1):
+            for replaced in combinations(range(size), n):
+                words = ["other" if i in replaced else w for i, w in enumerate(ITEM[:size])]
+                found = index.overlaps(" ".join(["before"] * 9 + words + ["after"] * 9), 12)
+                assert [item for item, *_ in found] == ["item"]
+
+
 def test_passages_with_replaced_words_are_found(spark, make_docs):
     rng = random.Random(2)
     filler = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
