@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from holdnet.llm.substring_dedup import remove_repeated_passages, repeated_passages
 
 PASSAGE = "The quick brown fox jumps over it. Every lazy dog sleeps on in the sun. No."
@@ -9,6 +11,7 @@ def test_passage_is_found_inside_other_lines(make_docs):
     assert {(r.doc_id, r.first_doc_id, texts[1][r.start : r.end].strip()) for r in rows} == {
         (1, 0, "The quick brown fox jumps over it."),
         (1, 0, "Every lazy dog sleeps on in the sun."),
+        (1, 0, "No."),
     }
 
 
@@ -19,6 +22,17 @@ def test_later_occurrences_go_and_the_first_stays(make_docs):
     assert texts == {1: f"é{line}\n  {line} ", 2: "", 3: "\n\nrest"}
 
 
+def test_copied_lines_go_with_their_short_sentences(make_docs):
+    line = "Yes. It is so. The quick brown fox jumps over it. No. Why not? Every lazy dog sleeps on in the sun. Go on."
+    docs = make_docs([line, line, f"Other words. {line} More words.", "No. " * 7])
+    assert [r.text.strip() for r in remove_repeated_passages(docs).orderBy("doc_id").collect()] == [
+        line, "", "Other words. More words.", ("No. " * 7).strip()
+    ]
+    assert {r.doc_id: r.n for r in repeated_passages(docs).groupBy("doc_id").agg(F.sum("n_words").alias("n")).collect()} == {
+        1: len(line.split()), 2: len(line.split())
+    }
+
+
 def test_all_repeats_of_a_corpus(documents):
     """Every long line that stands in an earlier document is covered by reported spans."""
     spans = {}
