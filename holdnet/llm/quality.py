@@ -28,6 +28,8 @@ MIN_CHARS = 200
 MIN_COMMON = 150
 MAX_CHARS_DISTANCE = 0.25
 MAX_WORDS_DISTANCE = 0.22
+# Below MIN_COMMON words, chance moves the shares of common words further.
+MAX_SHORT_WORDS_DISTANCE = 0.24
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -155,10 +157,11 @@ def distances(profile: Column, references: list[tuple[list[float], list[float]]]
 
 
 def is_kept(profile: Column, distance: Column, max_chars: float, max_words: float) -> Column:
-    """Passes the base rules and is near a language, as far as the text is long enough to tell."""
+    """Passes the base rules and is near a language; short texts may be further from its common words."""
     long_text = F.aggregate(profile["classes"], F.lit(0).cast("bigint"), lambda a, b: a + b) >= MIN_CHARS
     far_chars = long_text & (distance["chars"] > max_chars)
-    far_words = (profile["words"]["n_words"] >= MIN_COMMON) & (distance["words"] > max_words)
+    short_words = F.lit(max(max_words, MAX_SHORT_WORDS_DISTANCE))
+    far_words = distance["words"] > F.when(profile["words"]["n_words"] >= MIN_COMMON, max_words).otherwise(short_words)
     return ~base_failed(profile) & ~F.coalesce(far_chars | far_words, F.lit(False))
 
 
@@ -169,9 +172,8 @@ def judge(docs: DataFrame, max_chars: float = MAX_CHARS_DISTANCE, max_words: flo
     ``n_symbols``; ``n_dup_lines``, lines that repeat an earlier one;
     ``n_repeat_words``, words in windows of three that occur twice or more;
     ``base_failed``; ``kept``; and ``chars_distance`` and ``words_distance`` to the
-    nearest language. Null and empty texts have no words and fail. Texts too
-    short for a distance are judged by the base rules alone, as is everything in
-    a corpus without languages.
+    nearest language. Null and empty texts have no words and fail. Everything in a
+    corpus without languages is judged by the base rules alone.
     """
     profiles = docs.select(F.col("doc_id").cast("bigint"), "lang", document_profile(F.col("text")).alias("profile"))
     profiles, _ = save(profiles, "document-profiles")

@@ -36,6 +36,13 @@ def test_counts_of_small_texts(make_docs, text):
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_counts(text)
 
 
+def test_short_texts_without_common_words_are_left_out(make_docs):
+    prose = [" ".join(f"the word{i} of" for i in range(n)) for n in (20, 60)]
+    debris = [" ".join(f"cell{i} row unit" for i in range(100, 100 + n)) for n in (17, 30, 49)]
+    found = judge(make_docs(prose + debris, ["en"] * 2 + [None] * 3)).collect()
+    assert {r.doc_id for r in found if r.kept} == {0, 1} and not any(r.base_failed for r in found)
+
+
 def test_odd_rows(make_docs):
     prose = " ".join(f"the word{i} of" for i in range(60))
     docs = make_docs([None, "", prose, prose, "a b c " * 30_000], [None, None, None, "en", "de"], ids=[1, 2, 3, None, 5])
