@@ -2,17 +2,17 @@
 
 Two ways of finding a licence work together. Short phrases that name a licence
 are counted wherever their words stand in a row. Longer notices are recognised
-by a positional index of licence templates: a text's licence words with the
-highest inverse document frequency are looked up, template positions vote for
-where the template would start in the text, and the best start is checked
-against the phrases that the licence cannot do without.
+by a positional index of licence templates: for each template, those of its words
+in the text that have the highest inverse document frequency are looked up, their
+positions vote for where the template would start in the text, and the best start
+is checked against the phrases that the licence cannot do without.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from math import log
+from math import ceil, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -107,37 +107,55 @@ def licence_word_weights(docs: DataFrame) -> dict[bytes, float]:
 class TemplateIndex:
     """Positions of every word in the licence templates."""
 
-    def __init__(self, weights: dict[bytes, float], rare_words: int, min_share: float):
-        self.weights, self.rare_words, self.min_share = weights, rare_words, min_share
+    def __init__(self, weights: dict[bytes, float], min_share: float):
+        self.weights, self.min_share = weights, min_share
         self.templates = {
             label: (notice.encode().split(), [p.encode().split() for p in needed])
             for label, (notice, needed) in TEMPLATES.items()
         }
-        self.postings = defaultdict(list)
+        self.postings = {label: defaultdict(list) for label in self.templates}
         for label, (notice, _) in self.templates.items():
             for at, word in enumerate(notice):
-                self.postings[word].append((label, at))
+                self.postings[label][word].append(at)
+
+    def rare_words(self, label: str, there: set[bytes]) -> set[bytes]:
+        """The rarest words of a template in a text, as many as give every good enough start two votes.
+
+        Words that are not looked up fill fewer places than a notice needs, less
+        one, so two of its words in place are always among the others.
+        """
+        postings, needed = self.postings[label], ceil(self.min_share * len(self.templates[label][0]))
+        present = sorted(there.intersection(postings), key=lambda w: (-self.weights[w], w))
+        left, rare = sum(len(postings[w]) for w in present), set()
+        if left < needed:
+            return rare
+        for word in present:
+            if left <= needed - 2:
+                break
+            rare.add(word)
+            left -= len(postings[word])
+        return rare
 
     def match(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the notices in a text, with the share of the template's words found in place."""
         there = VOCABULARY.intersection(words)
-        rare = set(sorted(there, key=lambda w: (-self.weights[w], w))[: self.rare_words])
-        votes = Counter(
-            (label, at - place) for at, word in enumerate(words) if word in rare for label, place in self.postings[word]
-        )
         found = {}
-        for (label, start), n in votes.items():
-            if n < 2:
+        for label, (notice, needed) in self.templates.items():
+            if not all(there.issuperset(p) and _starts(words, p) for p in needed):
                 continue
-            notice, needed = self.templates[label]
-            here = words[max(0, start) : start + len(notice)]
-            share = sum(map(bytes.__eq__, here, notice[max(0, -start) :])) / len(notice)
-            if share >= self.min_share and share > found.get(label, 0) and all(_starts(words, p) for p in needed):
-                found[label] = share
+            rare, postings = self.rare_words(label, there), self.postings[label]
+            votes = Counter(at - place for at, word in enumerate(words) if word in rare for place in postings[word])
+            for start, n in votes.items():
+                if n < 2:
+                    continue
+                here = words[max(0, start) : start + len(notice)]
+                share = sum(map(bytes.__eq__, here, notice[max(0, -start) :])) / len(notice)
+                if share >= self.min_share and share > found.get(label, 0):
+                    found[label] = share
         return found
 
 
-def scan_licences(docs: DataFrame, rare_words: int = 12, min_share: float = 0.5) -> DataFrame:
+def scan_licences(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Licences named or quoted in every document.
 
     Returns per row of ``docs``: ``doc_id``; ``n_words``; ``n_base``, the places
@@ -166,7 +184,7 @@ def scan_licences(docs: DataFrame, rare_words: int = 12, min_share: float = 0.5)
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = TemplateIndex(weights, rare_words, min_share)
+        index = TemplateIndex(weights, min_share)
         names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
         types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
         for batch in in_parts(batches, "text"):

@@ -1,6 +1,7 @@
 import re
+from itertools import combinations
 
-from holdnet.llm.license_scan import PHRASES, TEMPLATES, scan_licences
+from holdnet.llm.license_scan import PHRASES, TEMPLATES, VOCABULARY, TemplateIndex, scan_licences, words_of
 
 
 def test_phrases_equal_a_plain_search(documents, make_docs):
@@ -30,5 +31,16 @@ def test_notices_are_found_by_their_words_in_place(make_docs):
     assert found[len(texts)] == ["mit-notice"] and found[len(texts) + 1] == found[len(texts) + 2] == [""]
 
 
+def test_several_notices_in_one_text():
+    """Whichever notice has the rarest words, the others keep their labels."""
+    for rarest in TEMPLATES:
+        own = set(TEMPLATES[rarest][0].encode().split())
+        index = TemplateIndex({w: 9.0 if w in own else 1.0 for w in VOCABULARY}, 0.5)
+        for n in range(2, len(TEMPLATES) + 1):
+            for labels in combinations(TEMPLATES, n):
+                text = " and other words ".join(TEMPLATES[label][0] for label in labels)
+                assert index.match(words_of(text.encode())) == dict.fromkeys(labels, 1.0)
+
+
 def test_empty_table(make_docs):
     assert scan_licences(make_docs(["x"]).limit(0)).count() == 0
