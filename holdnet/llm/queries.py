@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdnet.llm import decontamination, language_id, license_scan, mixing, quality, simhash, substring_dedup, token_files, warc
+from holdnet.llm import decontamination, language_id, license_scan, mixing, quality, sharding, simhash, substring_dedup, token_files, warc
 from holdnet.llm.scratch import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+SHARDS = 24
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +70,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages as WARC files and list the records read back from them."""
     return warc.archive_pages(table(spark, folder, "pages"))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS) -> DataFrame:
+    """Write the documents to shards that each match the mix of sources, and list what the files hold."""
+    written = sharding.write_shards(table(spark, folder, "documents"), shards, new_folder(spark, "shards"))
+    text = F.coalesce("row.text", F.lit(""))
+    return written.select(
+        "row.doc_id",
+        (F.octet_length(text) + 8).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
