@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdnet.llm import decontamination, language_id, license_scan, mixing, quality, sharding, simhash, substring_dedup, token_files, warc
-from holdnet.llm.scratch import new_folder
+from holdnet.llm import decontamination, language_id, license_scan, mixing, quality, sharding, simhash, substring_dedup, token_files, warc, whitening
+from holdnet.llm.scratch import new_folder, save
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 24
@@ -85,3 +85,21 @@ def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS) -> D
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's entries along the main components, scaled to variance 1."""
+    # A constant added to all entries, as by some integer formats, would change nothing here.
+    found, fitted = whitening.whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    found, _ = save(found, "whitened-embeddings")
+    explained = [float(e) for e in fitted.explained] if fitted else []
+    columns = found.select("row.vec_id", F.col("deviation").cast("bigint").alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
+    return columns.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(fitted.n if fitted else 0).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("i")).alias("explained"),
+        F.lit(whitening.identity_error(found, len(explained))).cast("double").alias("identity_error"),
+    )
