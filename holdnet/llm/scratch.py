@@ -1,4 +1,4 @@
-"""What several operators need: shared intermediate tables, small batches, components of links."""
+"""What several operators need: shared intermediate tables, small batches, vectors of whole numbers, components of links."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.state import checkpoint_root
@@ -43,6 +43,17 @@ def in_parts(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_
                 yield batch.slice(low, high - low)
 
 
+def usable(vector: Column) -> Column:
+    """Whether a vector is there and all its entries are finite numbers."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))), F.lit(False))
+
+
+def grid_points(vector: Column, dims: int, steps: int) -> Column:
+    """The first ``dims`` entries in whole grid steps, rounded down; missing ones are 0."""
+    entries = F.transform(vector, lambda x: F.floor(x.cast("double") * steps))
+    return F.slice(F.concat(entries, F.array_repeat(F.lit(0).cast("bigint"), dims)), 1, dims)
+
+
 def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Label every node of ``links (a, b)`` with the smallest node it reaches.
 

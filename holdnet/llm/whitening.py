@@ -17,11 +17,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, DoubleType, StructField, StructType
 
-from holdnet.llm.scratch import save
+from holdnet.llm.scratch import grid_points, save, usable
 
 # Grid steps in one unit of a vector's entries.
 STEPS = 1024
@@ -49,17 +49,6 @@ class Whitening:
     axes: np.ndarray
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector is there and all its entries are finite numbers."""
-    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))), F.lit(False))
-
-
-def grid_points(vector: Column, dims: int, steps: int = STEPS) -> Column:
-    """The first ``dims`` entries in whole grid steps, rounded down; missing ones are 0."""
-    entries = F.transform(vector, lambda x: F.floor(x.cast("double") * steps))
-    return F.slice(F.concat(entries, F.array_repeat(F.lit(0).cast("bigint"), dims)), 1, dims)
-
-
 def _matrices(batches: Iterator[pa.RecordBatch], column: str, dims: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH_ROWS):
