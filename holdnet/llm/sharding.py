@@ -78,5 +78,6 @@ def write_shards(docs: DataFrame, shards: int, path: str, seed: int = SEED) -> D
     in order of ``slot``; see :func:`assign_shards`.
     """
     assigned = assign_shards(docs, shards, seed)
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    ordered = assigned.sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
