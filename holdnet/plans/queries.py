@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.columns import SHARE, TOTAL
-from holdnet.operators import audit, changes, components, control, graph, reduce, reports, sites
+from holdnet.operators import audit, changes, components, control, graph, interest, periods, reduce, reports, sites
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
 from holdnet.sources.register import read_table, register_rows, to_stakes
@@ -535,3 +535,16 @@ def stakes_behind_control(spark: SparkSession, folder: str, s: int | None = None
     """The stakes through which control passes from s to t, none if s does not control t."""
     s, t = _pair(spark, folder, s, t)
     return control.explain_control(spark, graph_of(spark, folder), s, t, **kw)
+
+
+def economic_interests(spark: SparkSession, folder: str, s: int | None = None, **kw) -> DataFrame:
+    """What s owns of every company in economic terms: shares multiplied along all chains of holdings."""
+    s, _ = _pair(spark, folder, s, 0)
+    stakes = stakes_of(spark, folder).where("share > 0")
+    return interest.economic_interest(spark, graph.consolidate(stakes, (), share_type=TOTAL), s, **kw)
+
+
+def periods_of_control(spark: SparkSession, folder: str, s: int | None = None, **kw) -> DataFrame:
+    """Since when and until when s controlled each company, over all register changes."""
+    s, _ = _pair(spark, folder, s, 0)
+    return periods.control_periods(spark, read_table(spark, folder, "holdings"), read_table(spark, folder, "stake_changes"), s, **kw)
