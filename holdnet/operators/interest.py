@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from holdnet.state import RoundLimitError, Rounds
 
 TOLERANCE = 1e-9
-HOPS = 8
-MAX_ROUNDS = 1000
+HOPS = 4
+MAX_ROUNDS = 2000
 
 
 def scaled_stakes(graph: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def economic_interest(
         if last["closed"] == 1:
             state = state.withColumn("gap", F.greatest(1 - F.col("low"), F.lit(0.0)))
         for _ in range(HOPS):
-            passed = state.join(inner, F.col("company") == F.col("owner")).select(
+            # Summing has already dealt the companies out; with this hint they stay where they are.
+            passed = state.hint("shuffle_hash").join(inner, F.col("company") == F.col("owner")).select(
                 "owned", (F.col("low") * F.col("part")).alias("low"), (F.col("gap") * F.col("part")).alias("gap")
             )
             state = passed.unionByName(direct).groupBy(F.col("owned").alias("company")).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdnet.functions.columns import INCOMING, OUTGOING, carries_share, clean_name, kind_letter, plain_decimal
+from holdnet.sources.text_files import Folder, join_parts
 
 # The fixed lines of a static directed GEXF 1.2 document, in order.
 GEXF_HEADER = (
@@ -109,22 +110,14 @@ def in_order(doc: DataFrame) -> DataFrame:
 def write_gexf(doc: DataFrame, path: str) -> None:
     """Write a document from :func:`export_gexf` as one text file.
 
-    Spark sorts and writes the lines in parts, each by its own task; the parts
-    are then copied one after another into the file, a buffer at a time.
+    Spark sorts and writes the lines in parts, each by its own task; one task then
+    joins them.
     """
-    spark = doc.sparkSession
-    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
-    target, parts = hadoop.fs.Path(path), hadoop.fs.Path(f"{path}-parts-{uuid.uuid4().hex}")
-    in_order(doc).select("line").write.text(parts.toString())
-    store = target.getFileSystem(conf)
-    out = store.create(target, True)
-    for part in sorted((st.getPath() for st in store.listStatus(parts)), key=lambda p: p.getName()):
-        if part.getName().startswith("part-"):
-            source = store.open(part)
-            hadoop.io.IOUtils.copyBytes(source, out, conf, False)
-            source.close()
-    out.close()
-    store.delete(parts, True)
+    spark, written = doc.sparkSession, f"{path}-parts-{uuid.uuid4().hex}"
+    in_order(doc).select("line").write.text(written)
+    parts = Folder(spark, written)
+    join_parts(spark, {Folder(spark, path).path.toUri().toString(): parts.parts()})
+    parts.remove()
 
 
 def firm_control_report(control_set: DataFrame, firms: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ target differ (see :func:`holdnet.plans.common.default_pair`).
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.columns import SHARE, TOTAL
-from holdnet.operators import audit, changes, components, control, graph, interest, periods, reduce, reports, sites
+from holdnet.operators import audit, changes, components, control, graph, interest, partition, periods, reduce, reports, sites
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
 from holdnet.sources.register import read_table, register_rows, to_stakes
-from holdnet.state import Rounds
+from holdnet.state import Rounds, checkpoint_root
 
 # Default points in time for the history queries: inside the span of change
 # effective times, and that span's two ends.
@@ -548,3 +549,15 @@ def periods_of_control(spark: SparkSession, folder: str, s: int | None = None, *
     """Since when and until when s controlled each company, over all register changes."""
     s, _ = _pair(spark, folder, s, 0)
     return periods.control_periods(spark, read_table(spark, folder, "holdings"), read_table(spark, folder, "stake_changes"), s, **kw)
+
+
+def register_by_home_site(spark: SparkSession, folder: str, files: str | None = None) -> DataFrame:
+    """The register split anew by home sites, also written to ``files`` as one text file for each site.
+
+    Without ``files`` they go to a new folder under the session's checkpoint directory.
+    """
+    state = Rounds(spark, "partition_register", {}, resume=False)
+    split = partition.partition_register(read_table(spark, folder, "holdings"), read_table(spark, folder, "firms"))
+    rows = state.write(0, "rows", split)
+    partition.write_site_files(rows, files or f"{checkpoint_root(spark)}/site-files-{uuid.uuid4().hex}")
+    return rows
