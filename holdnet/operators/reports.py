@@ -116,7 +116,7 @@ def write_gexf(doc: DataFrame, path: str) -> None:
     spark, written = doc.sparkSession, f"{path}-parts-{uuid.uuid4().hex}"
     in_order(doc).select("line").write.text(written)
     parts = Folder(spark, written)
-    join_parts(spark, {Folder(spark, path).path.toUri().toString(): parts.parts()})
+    join_parts(spark, {Folder(spark, path).path.toUri().toASCIIString(): parts.parts()})
     parts.remove()
 
 

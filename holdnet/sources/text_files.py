@@ -50,7 +50,7 @@ class Folder:
         self.path = self._store.makeQualified(self._path(path))
 
     def uri(self, name: str) -> str:
-        return self._path(self.path, name).toUri().toString()
+        return self._path(self.path, name).toUri().toASCIIString()
 
     def parts(self) -> list[str]:
         """The files that Spark wrote here, in order."""
