@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.columns import SHARE, TOTAL
-from holdnet.operators import audit, changes, components, control, graph, interest, partition, periods, reduce, reports, sites
+from holdnet.operators import audit, changes, components, control, graph, interest, maintain, partition, periods, reduce, reports, sites
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
 from holdnet.sources.register import read_table, register_rows, to_stakes
@@ -27,6 +27,7 @@ from holdnet.state import Rounds, checkpoint_root
 DEFAULT_AS_OF = datetime(2025, 10, 1, tzinfo=timezone.utc)
 DEFAULT_FROM = datetime(2025, 1, 1, tzinfo=timezone.utc)
 DEFAULT_TO = datetime(2026, 7, 1, tzinfo=timezone.utc)
+DEFAULT_TIMES = tuple(datetime(y, m, 1, tzinfo=timezone.utc) for y, m in ((2025, 4), (2025, 10), (2026, 4)))
 DEFAULT_LATE_SECONDS = 30 * 86400
 DEFAULT_SITE = "s01"
 DEFAULT_K = 100
@@ -561,3 +562,8 @@ def register_by_home_site(spark: SparkSession, folder: str, files: str | None =
     rows = state.write(0, "rows", split)
     partition.write_site_files(rows, files or f"{checkpoint_root(spark)}/site-files-{uuid.uuid4().hex}")
     return rows
+
+
+def relation_changes(spark: SparkSession, folder: str, times: tuple[datetime, ...] = DEFAULT_TIMES, **kw) -> DataFrame:
+    """Who gained or lost control of which company between the given times, from a relation kept up to date."""
+    return maintain.maintain_control(spark, read_table(spark, folder, "holdings"), read_table(spark, folder, "stake_changes"), times, **kw)
