@@ -50,7 +50,7 @@ def test_late_changes_repeats_and_a_restart(spark, scratch):
         change(2, "b", ".3", 2, 2, "Virtual"),  # 0.6 in all: alert
         change(3, "a", ".9", 0, 3),  # late, and its row has a later change
     ]
-    second = [change(4, "b", None, 4, 4, "V"), change(5, "a", ".5", 5, 5), change(2, "b", ".3", 2, 2), change(6, "c", ".01", 1, 6)]  # back to 0.5, then above
+    second = [change(4, "b", None, 4, 4, "V"), change(5, "a", ".5", 5, 5), change(2, "b", ".3", 2, 2, "Virtual"), change(6, "c", ".01", 1, 6)]  # back to 0.5, then above
     register = spark.createDataFrame([("a", 1, 2, D(".2"), "N", None), ("x", 1, 2, D(".9"), "I", None)], REGISTER)
     alerts = []
     for rows in (first, second):
