@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.columns import SHARE, TOTAL
-from holdnet.operators import audit, changes, components, control, graph, interest, maintain, partition, periods, reduce, reports, sites
+from holdnet.operators import audit, changes, components, control, graph, interest, maintain, partition, periods, reduce, reports, sites, voting
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
 from holdnet.sources.register import read_table, register_rows, to_stakes
@@ -567,3 +567,8 @@ def register_by_home_site(spark: SparkSession, folder: str, files: str | None =
 def relation_changes(spark: SparkSession, folder: str, times: tuple[datetime, ...] = DEFAULT_TIMES, **kw) -> DataFrame:
     """Who gained or lost control of which company between the given times, from a relation kept up to date."""
     return maintain.maintain_control(spark, read_table(spark, folder, "holdings"), read_table(spark, folder, "stake_changes"), times, **kw)
+
+
+def shareholder_power(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """How often each shareholder's votes turn a minority into a majority, for every company."""
+    return voting.voting_power(graph.consolidate(stakes_of(spark, folder), (), share_type=TOTAL).where("share > 0"), **kw)
