@@ -87,4 +87,4 @@ def test_register(spark, sf0001):
     for r in q.shareholder_power(spark, sf0001).collect():
         totals[r.company][0] += r.share
         totals[r.company][1] += r.power
-    assert all(power == pytest.approx(held > D(".5")) for held, power in totals.values())
+    assert all(power == pytest.approx(float(held > D(".5"))) for held, power in totals.values())
