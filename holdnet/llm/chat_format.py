@@ -26,8 +26,9 @@ from holdnet.llm.scratch import in_parts, save
 
 TRAINED_ROLE = "assistant"
 CLOSE = "\n</turn>\n"
-MARK = re.compile(r"(\\*)(#{3,}|</turn>)")
-ESCAPED = re.compile(r"\\(\\*)(#{3,}|</turn>)")
+# Each starts at the first backslash of a run, so that a long run is read once.
+MARK = re.compile(r"(?<!\\)(\\*)(#{3,}|</turn>)")
+ESCAPED = re.compile(r"(?<!\\)\\(\\*)(#{3,}|</turn>)")
 PLAIN_MARK = re.compile(r"(?<![\\#])###|(?<!\\)</turn>")
 # A role may hold anything too; what could end it is written as its code point.
 ROLE_BREAK = re.compile(r"[\\:\n#<]")

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -38,3 +39,11 @@ def test_digests_equal_the_source(spark, sf0001):
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for _, a, b in turns).encode()).hexdigest()
         assert (r.loss_chars, r.loss_sha256) == (len(trained), hashlib.sha256(trained.encode()).hexdigest())
     assert write_and_read_back(table.limit(0)).count() == 0
+
+
+def test_long_runs_of_backslashes_take_no_longer():
+    """Made-up turns; reading each run from every one of its characters would take hours."""
+    for text in ("\\" * 1_000_000, "\\" * 1_000_000 + "###"):
+        began = time.monotonic()
+        assert read_turns(write_turn("user", text))[0][:2] == ("user", text)
+        assert time.monotonic() - began < 5
