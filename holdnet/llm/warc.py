@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from base64 import b32encode
@@ -25,10 +26,12 @@ from holdnet.llm.scratch import in_parts, new_folder, save
 
 CHUNK = 1 << 20
 END = b"\r\n\r\n"
+PAGE_URI = re.compile(r"<urn:page:(-?\d+)>")
+SHA1 = re.compile(r"[A-Z2-7]{32}")
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = {
     "page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(),
-    "refers_to": pa.int64(), "target_uri": pa.string(), "payload": pa.binary(),
+    "refers_to": pa.int64(), "target_uri": pa.string(), "record_id": pa.string(), "payload": pa.binary(),
 }
 
 
@@ -45,8 +48,9 @@ def _page_uri(page_id: int | None) -> str:
 
 
 def _page_id(uri: str | None) -> int | None:
-    number = (uri or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page in a record id that this module wrote; other ids have none."""
+    own = PAGE_URI.fullmatch(uri or "")
+    return int(own[1]) if own else None
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -83,25 +87,36 @@ def members(source: pa.NativeFile) -> Iterator[bytes]:
 
 
 def _fields(lines: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in lines.decode().split("\r\n")[1:])
+    """Header fields by lower-case name; lines that aren't fields are left out."""
+    fields = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in fields if colon}
 
 
 def parse_record(content: bytes) -> tuple:
-    """A record's values in the order of ``RECORDS``; raises ``WarcError`` if length or digest don't hold."""
+    """A record's values in the order of ``RECORDS``; raises ``WarcError`` if length or digest don't hold.
+
+    Any record id and type will do. The payload is what follows the HTTP header, or in
+    records without one the whole content. Without a digest in the record, that of the
+    payload is taken; a digest of another kind than SHA-1 in base 32 is kept unchecked.
+    """
     head, _, rest = content.partition(END)
     header = _fields(head)
-    length = int(header["Content-Length"])
-    if len(rest) != length + len(END) or rest[length:] != END:
-        raise WarcError(f"{header['WARC-Record-ID']} isn't as long as it says")
-    http, _, payload = rest[:length].partition(END)
-    size, digest = int(_fields(http)["Content-Length"]), header["WARC-Payload-Digest"].removeprefix("sha1:")
-    kind = header["WARC-Type"]
-    if kind == "response" and (len(payload) != size or digest_of(payload) != digest):
-        raise WarcError(f"{header['WARC-Record-ID']} doesn't match its digest")
-    return (
-        _page_id(header["WARC-Record-ID"]), size, digest, kind, _page_id(header.get("WARC-Refers-To")),
-        header["WARC-Target-URI"], payload if kind == "response" else None,
-    )
+    record_id, kind = header.get("warc-record-id"), header.get("warc-type", "")
+    length = header.get("content-length", "")
+    if not length.isdecimal() or len(rest) != int(length) + len(END) or not rest.endswith(END):
+        raise WarcError(f"{record_id} isn't as long as it says")
+    http, payload = {}, rest[: -len(END)]
+    if header.get("content-type", "").lower().startswith("application/http"):
+        top, _, payload = payload.partition(END)
+        http = _fields(top)
+    size, digest = len(payload), header.get("warc-payload-digest", "").removeprefix("sha1:")
+    if kind == "revisit":
+        size, payload = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None, None
+    elif not digest:
+        digest = digest_of(payload)
+    elif SHA1.fullmatch(digest) and "transfer-encoding" not in http and digest_of(payload) != digest:
+        raise WarcError(f"{record_id} doesn't match its digest")
+    return _page_id(record_id), size, digest or None, kind, _page_id(header.get("warc-refers-to")), header.get("warc-target-uri"), record_id, payload
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> DataFrame:
@@ -166,8 +181,9 @@ def read_archives(files: DataFrame, folder: str, payloads: bool = True) -> DataF
                 if rows:
                     yield batch_of(rows)
 
-    schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, target_uri string, payload binary"
-    return files.select("path").repartition("path").mapInArrow(run, schema)
+    schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, target_uri string, record_id string, payload binary"
+    # Paths are small, so without a number they would all end up in one task.
+    return files.select("path").repartition(max(1, files.count()), "path").mapInArrow(run, schema)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

@@ -53,3 +53,33 @@ def test_one_member_for_each_record_and_damage_is_noticed(tmp_path):
         parse_record(content.replace(b"page 0page", b"page 1page", 1))
     with pytest.raises(WarcError, match="long"):
         parse_record(content[:-5] + content[-4:])
+
+
+def test_ordinary_crawl_files(spark, scratch):
+    """A made-up crawl: other record types and ids, field names in any case, digests missing or of another kind."""
+
+    def member(fields, content):
+        return gzip.compress("\r\n".join(["WARC/1.0", *fields, f"content-length: {len(content)}"]).encode() + b"\r\n\r\n" + content + b"\r\n\r\n")
+
+    ids = [f"<urn:uuid:00000000-0000-0000-0000-00000000000{i}>" for i in range(4)]
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\nbroken line\r\nContent-Encoding: gzip\r\nContent-Length: 7\r\n\r\nhello"
+    records = [
+        member(["WARC-Type: warcinfo", f"WARC-Record-ID: {ids[0]}", "Content-Type: application/warc-fields"], b"software: x\r\n"),
+        member(["warc-type:request", f"warc-record-id:{ids[1]}", "WARC-Target-URI: http://a/", "content-type: application/http; msgtype=request"], b"GET / HTTP/1.1\r\n\r\n"),
+        member(["WARC-Type: response", f"WARC-Record-ID: {ids[2]}", "WARC-Target-URI: http://a/", "Content-Type: application/http"], http),
+        member(["WARC-Type: resource", f"WARC-Record-ID: {ids[3]}", "WARC-Payload-Digest: sha256:00"], b"a\r\n\r\nb"),
+    ]
+    Path(scratch, "crawl.warc.gz").write_bytes(b"".join(records))
+    files = spark.createDataFrame([(f"{scratch}/crawl.warc.gz",)], "path string")
+    found = {r.record_id: r for r in read_archives(files, scratch).collect()}
+    assert [(found[i].record_type, bytes(found[i].payload), found[i].page_id) for i in ids] == [
+        ("warcinfo", b"software: x\r\n", None), ("request", b"", None), ("response", b"hello", None), ("resource", b"a\r\n\r\nb", None)
+    ]
+    assert found[ids[2]].payload_digest == b32encode(hashlib.sha1(b"hello").digest()).decode()
+    assert found[ids[3]].payload_digest == "sha256:00" and found[ids[2]].target_uri == "http://a/"
+
+
+def test_archives_are_read_by_several_tasks(spark, scratch):
+    pages = spark.range(60).selectExpr("id page_id", "'u' url", "string(id) html").repartition(12)
+    read = read_archives(write_archives(pages, scratch), scratch)
+    assert read.selectExpr("spark_partition_id() task").distinct().count() > 4 and read.count() == 60
