@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from array import array
-from functools import lru_cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_CHARACTERS = 8_000_000
+KEPT = "kept_token_encoder"
 # White space as the tokenizers' split pattern knows it, and letters that are letters in every version of Unicode.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ȿ]+")
@@ -133,7 +135,10 @@ class Encoder:
         )
 
 
-@lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> Encoder:
     """A tokenizer's encoder, which a Python worker keeps from task to task."""
-    return Encoder(tokenizer_json)
+    # Each task brings its own copy of this function; only a module outlives them.
+    kept = sys.modules.setdefault(KEPT, ModuleType(KEPT)).__dict__
+    if kept.get("tokenizer") != tokenizer_json:
+        kept.update(tokenizer=tokenizer_json, encoder=Encoder(tokenizer_json))
+    return kept["encoder"]

@@ -29,6 +29,8 @@ from holdnet.llm.token_encoder import encoder
 
 BLOCK = 256
 MAX_BITS = 18
+# Of documents in a shard; those that agree in all three are copies.
+ORDER = ("doc_id", "n_tokens", "ids_crc32")
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -164,17 +166,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             sizes = np.fromiter(map(len, texts), np.int64, len(texts)) // 4
             payloads, checkpoints = codes.encode(np.frombuffer(b"".join(texts), "<u4"), sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(checkpoints, pa.binary()), pa.array(payloads, pa.binary())],
-                ["doc_id", "n_tokens", "checkpoints", "payload"],
+                [
+                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(checkpoints, pa.binary()),
+                    pa.array(payloads, pa.binary()), pa.array(map(zlib.crc32, texts), pa.int64()),
+                ],
+                ["doc_id", "n_tokens", "checkpoints", "payload", "ids_crc32"],
             )
 
     packed = plain.where("ids is not null").select("doc_id", "ids").mapInArrow(
-        pack, "doc_id bigint, n_tokens bigint, checkpoints binary, payload binary"
+        pack, "doc_id bigint, n_tokens bigint, checkpoints binary, payload binary, ids_crc32 bigint"
     )
     # Sorting reads its input twice, the first time to find the ranges. So it gets a table.
     packed, packed_path = save(packed, "token-codes")
     discard(spark, plain_path)
-    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens")
+    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions(*ORDER).drop("ids_crc32")
     ordered.select(F.spark_partition_id().alias("shard"), "*").write.parquet(f"{folder}/documents")
     discard(spark, packed_path)
 
@@ -223,7 +228,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     found, _ = save(found, "token-index")
     shards = found.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = shards.select("shard", (F.sum("n").over(W.orderBy("shard")) - F.col("n")).alias("before"))
-    order = W.partitionBy("shard").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(W.unboundedPreceding, 0)
+    order = W.partitionBy("shard").orderBy(*ORDER).rowsBetween(W.unboundedPreceding, 0)
     return found.join(before, "shard").select(
         "doc_id", (F.col("before") + F.sum("n_tokens").over(order) - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -2,14 +2,17 @@ import heapq
 import json
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from holdnet.llm.token_encoder import Encoder
+from holdnet.llm.token_encoder import Encoder, encoder
 from holdnet.llm.token_files import BLOCK, Codebook, code_lengths, read_token_files, token_index, write_token_files
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -30,21 +33,21 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer, documents):
     draw = random.Random(4)
     marks = [*"aBéÿɏʰжß'’.,-_«×÷½7٣日\u0301\u200b\U0001f600 \n\t\xa0\x1c", "  ", " the", "'s", "n't", "<|endoftext|>"]
     texts += ["".join(draw.choices(marks, k=draw.randint(1, 12))) for _ in range(20_000)]
-    encoder = Encoder(tokenizer.to_str())
+    own = Encoder(tokenizer.to_str())
     wanted = whole(tokenizer, texts)
-    assert encoder.by_piece
-    assert encoder.encode(pa.array(texts)).to_pylist() == wanted == encoder.encode(pa.array(texts)).to_pylist()
+    assert own.by_piece
+    assert own.encode(pa.array(texts)).to_pylist() == wanted == own.encode(pa.array(texts)).to_pylist()
     part = pa.array([None, *texts]).slice(5, 9000)
-    assert encoder.encode(part, b"stop").to_pylist() == [ids + b"stop" for ids in wanted[4:9004]]
-    assert encoder.encode(pa.array([None, "", None], pa.string()), b"stop").to_pylist() == [b"stop"] * 3
-    assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
+    assert own.encode(part, b"stop").to_pylist() == [ids + b"stop" for ids in wanted[4:9004]]
+    assert own.encode(pa.array([None, "", None], pa.string()), b"stop").to_pylist() == [b"stop"] * 3
+    assert own.encode(pa.array([], pa.string())).to_pylist() == []
 
 
 def test_a_full_memory_changes_nothing(tokenizer, documents, monkeypatch):
     monkeypatch.setattr("holdnet.llm.token_encoder.CACHED_CHARACTERS", 500)
     texts = [r.text for r in documents.limit(60).collect()]
-    encoder = Encoder(tokenizer.to_str())
-    found = [ids for i in range(0, 60, 5) for ids in encoder.encode(pa.array(texts[i : i + 5])).to_pylist()]
+    own = Encoder(tokenizer.to_str())
+    found = [ids for i in range(0, 60, 5) for ids in own.encode(pa.array(texts[i : i + 5])).to_pylist()]
     assert found == whole(tokenizer, texts)
 
 
@@ -52,9 +55,9 @@ def test_other_tokenizers_get_whole_texts(tokenizer):
     """A tokenizer that puts a space before each text can't have it cut."""
     settings = json.loads(tokenizer.to_str())
     settings["pre_tokenizer"]["add_prefix_space"] = True
-    encoder = Encoder(json.dumps(settings))
+    own = Encoder(json.dumps(settings))
     texts = ["one, two", "", "three"]
-    assert encoder.encode(pa.array(texts)).to_pylist() == whole(encoder.tokenizer, texts)
+    assert own.encode(pa.array(texts)).to_pylist() == whole(own.tokenizer, texts)
 
 
 def test_code_lengths_are_the_best():
@@ -100,3 +103,26 @@ def test_odd_rows(spark, make_docs, scratch):
     assert sorted(r.start for r in token_index(spark, f"{scratch}/odd").collect()) == [0, 50_002, 50_003, 50_004, 50_006]
     write_token_files(make_docs(["x"]).limit(0), FILE, f"{scratch}/none")
     assert token_index(spark, f"{scratch}/none").count() == 0
+
+
+def test_copies_of_an_id_stand_where_the_index_says(spark, make_docs, scratch):
+    texts = ["one two", "six ten", "red sea", "big cat", "a b c d"]
+    write_token_files(make_docs(texts, ids=[7, 7, 7, 7, 7]).repartition(3), FILE, f"{scratch}/tied")
+    at = 0
+    index = {r.ids_crc32: r.start for r in token_index(spark, f"{scratch}/tied").collect()}
+    for r in read_token_files(spark, f"{scratch}/tied").collect():  # one shard, in the order of the file
+        assert index[zlib.crc32(r.ids)] == at
+        at += r.n_tokens
+
+
+def test_executors_need_not_have_the_package(tmp_path):
+    """A worker in another folder loads the encoder and keeps it for its next task."""
+    (tmp_path / "encoder").write_bytes(cloudpickle.dumps(encoder))
+    code = """
+import pickle, sys
+text = open(sys.argv[2], encoding="utf-8").read()
+first, second = (pickle.load(open(sys.argv[1], "rb"))(text) for _ in range(2))
+assert first is second and not any(m.startswith("holdnet") for m in sys.modules)
+"""
+    clean = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", code, tmp_path / "encoder", FILE], cwd=tmp_path, env=clean, check=True)
