@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.columns import SHARE, TOTAL
-from holdnet.operators import audit, changes, components, control, graph, interest, maintain, partition, periods, reduce, reports, sites, voting
+from holdnet.operators import audit, changes, components, control, graph, interest, maintain, overlap, partition, periods, reduce, reports, sites, voting
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
 from holdnet.sources.register import read_table, register_rows, to_stakes
@@ -572,3 +572,10 @@ def relation_changes(spark: SparkSession, folder: str, times: tuple[datetime, ..
 def shareholder_power(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """How often each shareholder's votes turn a minority into a majority, for every company."""
     return voting.voting_power(graph.consolidate(stakes_of(spark, folder), (), share_type=TOTAL).where("share > 0"), **kw)
+
+
+def companies_in_common(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """How many companies any two sites have in common, estimated from a stored summary of each site."""
+    store = store or f"{checkpoint_root(spark)}/site-summaries-{uuid.uuid4().hex}"
+    overlap.store_summaries(read_table(spark, folder, "holdings"), store)
+    return overlap.site_overlap(spark, store)
