@@ -522,14 +522,13 @@ def decide_from_folder(
 
 def groups_over_time(spark: SparkSession, folder: str, times: tuple[datetime, ...] = (DEFAULT_FROM, DEFAULT_TO), **kw) -> DataFrame:
     """Each top company's group size at several times of the register: ``as_of, parent, members``."""
-    found = None
+    found = spark.createDataFrame([], "as_of timestamp, parent bigint, members bigint")
     for ts in sorted(set(times)):
         rel = control.top_group_relation(spark, _graph_as_of(spark, folder, ts), **kw)
         sizes = rel.join(control.top_companies(rel), "source", "left_semi").groupBy(F.col("source").alias("parent")).agg(
             F.count("*").alias("members")
         )
-        sizes = sizes.select(_ts(ts).alias("as_of"), "parent", "members")
-        found = sizes if found is None else found.unionByName(sizes)
+        found = found.unionByName(sizes.select(_ts(ts).alias("as_of"), "parent", "members"))
     return found
 
 
