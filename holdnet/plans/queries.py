@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.columns import SHARE, TOTAL
-from holdnet.operators import audit, changes, components, control, graph, interest, maintain, overlap, partition, periods, reduce, reports, sites, voting
+from holdnet.operators import audit, changes, components, control, graph, interest, maintain, names, overlap, partition, periods, reduce, reports, sites, voting
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
 from holdnet.sources.register import read_table, register_rows, to_stakes
@@ -578,3 +578,13 @@ def companies_in_common(spark: SparkSession, folder: str, store: str | None = No
     store = store or f"{checkpoint_root(spark)}/site-summaries-{uuid.uuid4().hex}"
     overlap.store_summaries(read_table(spark, folder, "holdings"), store)
     return overlap.site_overlap(spark, store)
+
+
+def firms_with_similar_names(spark: SparkSession, folder: str, edits: int = names.EDITS, names_out: str | None = None) -> DataFrame:
+    """Firms that are probably registered twice, by names at most ``edits`` letters apart.
+
+    Every firm's clean name is written with its id, to ``names_out`` or else to a new state folder.
+    """
+    clean = names.clean_names(read_table(spark, folder, "firms"))
+    clean = write_result(clean, names_out) if names_out else Rounds(spark, "clean_names", {}, resume=False).write(0, "names", clean)
+    return names.match_companies(clean, edits)
