@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdnet.llm import decontamination, language_id, license_scan, mixing, quality, sharding, simhash, substring_dedup, token_files, warc, whitening
+from holdnet.llm import (
+    decontamination, language_id, license_scan, mixing, quality, sharding, simhash, substring_dedup, token_files, warc, whitening,
+)
 from holdnet.llm.scratch import new_folder, save
 
 TOKENIZER = "byte_bpe_50k.json"
