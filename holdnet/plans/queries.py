@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdnet.functions.columns import SHARE, TOTAL
-from holdnet.operators import audit, changes, components, control, graph, interest, maintain, names, overlap, partition, periods, reduce, reports, sites, voting
+from holdnet.operators import (
+    audit, bottlenecks, changes, components, control, graph, interest, maintain, names, overlap, partition, periods, portfolios, reduce, reports, sites, voting,
+)
 from holdnet.plans.common import default_pair, graph_of, stakes_of, write_result
 from holdnet.sources import site_files
 from holdnet.sources.register import read_table, register_rows, to_stakes
@@ -588,3 +590,15 @@ def firms_with_similar_names(spark: SparkSession, folder: str, edits: int = name
     clean = names.clean_names(read_table(spark, folder, "firms"))
     clean = write_result(clean, names_out) if names_out else Rounds(spark, "clean_names", {}, resume=False).write(0, "names", clean)
     return names.match_companies(clean, edits)
+
+
+def companies_a_group_hangs_on(spark: SparkSession, folder: str, s: int | None = None, **kw) -> DataFrame:
+    """Companies whose loss would cost s the control of others, and of how many."""
+    s, _ = _pair(spark, folder, s, 0)
+    return bottlenecks.control_bottlenecks(spark, graph_of(spark, folder), s, **kw)
+
+
+def investors_alike(spark: SparkSession, folder: str, x: float = portfolios.SIMILARITY) -> DataFrame:
+    """Investors who hold nearly the same companies in nearly the same amounts."""
+    stakes = stakes_of(spark, folder).where("owner <> owned")
+    return portfolios.similar_portfolios(graph.consolidate(stakes, (), share_type=TOTAL).where("share > 0"), x)
