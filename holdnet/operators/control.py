@@ -11,7 +11,9 @@ the companies that joined in round ``r - 1`` (the frontier) with their stakes,
 adds those contributions to the running totals of the companies they hold,
 and admits every company whose total passes one half. Many sources expand in
 one job: every row carries the key of the expansion it belongs to. Each round
-is written to the job's state folder (:mod:`holdnet.state`).
+is written to the job's state folder (:mod:`holdnet.state`). Every few rounds
+the history is folded into one row per company, so that a round reads the last
+fold and the few rounds since, however long the expansion goes on.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from holdnet.functions.columns import SHARE, TOTAL, half, zero_total
 from holdnet.state import RoundLimitError, Rounds
 
 DEFAULT_MAX_ROUNDS = 10_000
+# A fold makes each later round read two tables, which only pays off in long expansions.
+FOLD_EVERY = 32
 
 JoinFn = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -116,6 +120,7 @@ def expand(
     params: dict | None = None,
     resume: bool = True,
     closure: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Grow control sets from ``seeds`` (``keys..., company``) to their fixpoint.
 
@@ -133,7 +138,9 @@ def expand(
     State: one append-only frame ``rows`` with, per round, each non-member's
     added share (``add``) and whether its running total passed one half in that
     round (``joined``). Members are the joined rows; a round is one write whose
-    counts come from an observation of that same write.
+    counts come from an observation of that same write. ``folded`` sums the rows
+    up every ``FOLD_EVERY`` rounds. The graph is copied into the state, unless it
+    is ``stored``: a plain table that stays as it is while the job runs.
 
     Raises :class:`RoundLimitError` when ``max_rounds`` is reached first;
     nothing partial is returned.
@@ -143,7 +150,8 @@ def expand(
     rounds = Rounds(spark, job, dict(params or {}, keys=tuple(keys), closure=closure is not None), inputs, resume=resume)
     last = rounds.last()
     if last is None:
-        rounds.write(0, "graph", graph, reread=False)
+        if not stored:
+            rounds.write(0, "graph", graph, reread=False)
         if closure is not None:
             rounds.write(0, "closure", closure.select("company", "member"), reread=False)
         seed_rows = seeds.select(
@@ -161,7 +169,7 @@ def expand(
         new_n, found = _observed_write(rounds, 0, seed_rows, targets is not None)
         rounds.complete(0, new=new_n, pending=None if n_targets is None else n_targets - found)
         last = rounds.last()
-    g = rounds.read(0, "graph")
+    g = graph if stored else rounds.read(0, "graph")
     cl = rounds.read(0, "closure") if closure is not None else None
     tg = rounds.read(0, "targets") if targets is not None else None
     r = last["round"]
@@ -170,9 +178,11 @@ def expand(
         r += 1
         if r > max_rounds:
             raise RoundLimitError(f"{job}: no fixpoint after {max_rounds} rounds")
-        hist = rounds.read_upto(r - 1, "rows")
+        fold = (r - 1) // FOLD_EVERY * FOLD_EVERY
+        recent = rounds.read_upto(r - 1, "rows", after=fold - 1)
+        hist = _with_fold(rounds, recent, keys, fold)
         members = hist.where("joined").select(*keys, "owned")
-        frontier = hist.where(F.col("fresh") & (F.col("round") == r - 1)).select(
+        frontier = recent.where(F.col("fresh") & (F.col("round") == r - 1)).select(
             *keys, F.col("owned").alias("company")
         )
         if tg is not None:
@@ -225,11 +235,24 @@ def expand(
         new_n, found = _observed_write(rounds, r, step, tg is not None)
         if pending_n is not None:
             pending_n -= found
+        if r % FOLD_EVERY == 0 and new_n > 0:
+            recent = rounds.read_upto(r, "rows", after=fold - 1)
+            totals = _with_fold(rounds, recent, keys, fold).groupBy(*keys, "owned")
+            totals = totals.agg(F.sum("add").cast(TOTAL).alias("add"), F.bool_or("joined").alias("joined"))
+            rounds.write(r, "folded", totals, reread=False)
         rounds.complete(r, new=new_n, pending=pending_n)
     rows = rounds.read_upto(r, "rows")
     return rows.where("joined").select(*keys, F.col("owned").alias("company"), "round")
 
 
+def _with_fold(rounds: Rounds, recent: DataFrame, keys: list[str], fold: int) -> DataFrame:
+    """The whole history: ``recent`` rows, and those up to round ``fold`` in one row per company."""
+    columns = [*keys, "owned", "add", "joined"]
+    if fold == 0:
+        return recent.select(*columns)
+    return rounds.read(fold, "folded").select(*columns).unionByName(recent.where(F.col("round") > fold).select(*columns))
+
+
 def majority_closure(spark: SparkSession, graph: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS,
                      resume: bool = True) -> DataFrame:
     """Every pair (company, member) where ``member`` is reachable from ``company``
@@ -374,10 +397,15 @@ def top_group_relation(spark: SparkSession, graph: DataFrame, **kw) -> DataFrame
     only the majority owners that none of them controls. A company between a top
     and its group never expands, which leaves out most pairs of a deep group.
     """
+    state = Rounds(spark, "group_graph", {}, (graph,))
+    if state.last() is None:
+        state.write(0, "graph", graph, reread=False)
+        state.complete(0)
+    graph = state.read(0, "graph")
     owners = graph.where(F.col("share") > half()).select(F.col("owner").alias("source")).distinct()
     held = graph.groupBy(F.col("owned").alias("source")).agg(F.sum("share").alias("held"))
     controllable = held.where(F.col("held") > half()).select("source")
-    pairs = lambda seeds, job: expand(spark, graph, seeds.withColumn("company", F.col("source")), job=job, **kw).where(
+    pairs = lambda seeds, job: expand(spark, graph, seeds.withColumn("company", F.col("source")), job=job, stored=True, **kw).where(
         "round > 0"
     ).select("source", F.col("company").alias("target"))
     free = pairs(owners.join(controllable, "source", "left_anti"), "free_groups")

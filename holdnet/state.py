@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 # Part of every state folder's name; changes whenever the layout of round
 # state changes, so a run never resumes from state it cannot read.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 _state_dir: str | None = None
 
@@ -203,8 +203,12 @@ class Rounds:
     def read(self, rnd: int, name: str) -> DataFrame:
         return self.spark.read.parquet(self._dir(rnd, name))
 
-    def read_upto(self, rnd: int, name: str) -> DataFrame:
-        """Union of an append-only frame over rounds 0..rnd (partition column ``round``)."""
+    def read_upto(self, rnd: int, name: str, after: int = -1) -> DataFrame:
+        """Union of an append-only frame over the rounds after ``after`` up to ``rnd``
+        (partition column ``round``). Folders of rounds up to ``after`` are not even listed."""
+        if after >= 0:
+            folders = [self._dir(k, name) for k in range(after + 1, rnd + 1)]
+            return self.spark.read.option("basePath", f"{self.path}/{name}").parquet(*folders)
         return (
             self.spark.read.option("basePath", f"{self.path}/{name}")
             .parquet(f"{self.path}/{name}")
