@@ -304,6 +304,13 @@ def _observed_write(rounds: Rounds, r: int, step: DataFrame, with_targets: bool)
     return int(got["new"]), int(got.get("found", 0))
 
 
+def _counted_write(rounds: Rounds, r: int, name: str, rows: DataFrame) -> int:
+    """Write one frame of a round and return its number of rows from the same job."""
+    obs = Observation(f"{name}{r}")
+    rounds.write(r, name, rows.observe(obs, F.count(F.lit(1)).alias("n")), reread=False)
+    return int(obs.get["n"])
+
+
 def _seed(spark: SparkSession, s: int) -> DataFrame:
     return spark.range(1).select(
         F.lit(s).cast("bigint").alias("source"), F.lit(s).cast("bigint").alias("company")
@@ -432,9 +439,8 @@ def reach(
     rounds = Rounds(spark, job, dict(params or {}, keys=tuple(keys), rev=reverse), (links, seeds), resume=resume)
     last = rounds.last()
     if last is None:
-        rounds.write(0, "edges", edges)
-        seen0 = rounds.write(0, "seen", seeds.select(*keys, "company").distinct())
-        rounds.complete(0, new=seen0.count())
+        rounds.write(0, "edges", edges, reread=False)
+        rounds.complete(0, new=_counted_write(rounds, 0, "seen", seeds.select(*keys, "company").distinct()))
         last = rounds.last()
     e = rounds.read(0, "edges")
     r, new_n = last["round"], last["new"]
@@ -448,9 +454,9 @@ def reach(
             frontier.join(e, frontier["company"] == e["_from"])
             .select(*keys, F.col("_to").alias("company"))
             .distinct()
-            .join(seen.drop("round"), [*keys, "company"], "left_anti")
+            .join(rounds.read_upto(r - 1, "seen").drop("round"), [*keys, "company"], "left_anti")
         )
-        new_n = rounds.write(r, "seen", nxt).count()
+        new_n = _counted_write(rounds, r, "seen", nxt)
         rounds.complete(r, new=new_n)
     return rounds.read_upto(r, "seen").withColumnRenamed("round", "depth")
 

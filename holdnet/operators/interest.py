@@ -4,6 +4,9 @@ A stake of 60% in a company that holds 50% of another is an interest of 30% in t
 one. With cross-holdings there are chains without end, so interests are the solution
 of a linear system, ``interest = direct + interest of all owners x their stakes``.
 
+First the companies that the owner's chains reach are found. Only stakes between these
+take part from then on, so the work depends on them and not on the size of the register.
+
 Two values close in on the solution. The lower one counts the chains up to a length
 that grows with every hop. The upper one starts at 1, which no interest exceeds, and
 takes the same hops. Once both agree, so does everything in between, which is a bound
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from holdnet.operators.control import reach
 from holdnet.state import RoundLimitError, Rounds
 
 TOLERANCE = 1e-9
@@ -43,7 +47,13 @@ def economic_interest(
     rounds = Rounds(spark, "economic_interest", {"s": s, "tolerance": tolerance}, (graph,), resume=resume)
     last = rounds.last()
     if last is None:
-        links = rounds.write(0, "links", scaled_stakes(graph).where(F.col("owned") != s))
+        seed = spark.range(1).select(F.lit(s).cast("bigint").alias("source"), F.lit(s).cast("bigint").alias("company"))
+        stakes = rounds.write(0, "stakes", graph.where(F.col("owned") != s).select("owner", "owned", "share"))
+        reached = reach(spark, stakes, seed, job="interest_reach", params={"s": s}, resume=resume).select("company")
+        # All holders of a reached company count towards its total; those out of reach pass nothing on.
+        held = stakes.join(reached.withColumnRenamed("company", "owned"), "owned", "left_semi")
+        inside = reached.withColumnRenamed("company", "owner")
+        links = rounds.write(0, "links", scaled_stakes(held).join(inside, "owner", "left_semi"))
         start = links.where(F.col("owner") == s).select(
             F.col("owned").alias("company"), F.col("part").alias("low"), F.lit(0.0).alias("gap")
         )

@@ -7,7 +7,7 @@ import pytest
 from graphs import random_graph
 from holdnet.operators.interest import economic_interest
 from holdnet.plans import queries as q
-from holdnet.state import RoundLimitError
+from holdnet.state import RoundLimitError, use_state_dir
 
 
 def frame(spark, stakes):
@@ -76,6 +76,18 @@ def test_unsettled_values_are_not_returned(spark):
         economic_interest(spark, frame(spark, stakes), 1, max_rounds=5)
 
 
+def test_only_companies_within_reach_take_part(spark, scratch):
+    use_state_dir(scratch)
+    try:
+        stakes = [(1, 2, .5), (2, 3, .5), (7, 3, .9), (7, 8, .5), (8, 9, .5)]
+        rows = {r.company: r.interest for r in economic_interest(spark, frame(spark, stakes), 1).collect()}
+    finally:
+        use_state_dir(None)
+    assert rows == {2: .5, 3: pytest.approx(.5 * .5 / 1.4)}
+    links = spark.read.parquet(f"{scratch}/economic_interest-*/links")
+    assert {(r.owner, r.owned) for r in links.collect()} == {(1, 2), (2, 3)}
+
+
 def test_register(spark, sf0001):
     rows = q.economic_interests(spark, sf0001)
     s, _ = q._pair(spark, sf0001, None, None)
