@@ -382,13 +382,14 @@ def control_relation(spark: SparkSession, graph: DataFrame, accelerate: bool = F
     Only owners of a majority stake can control anything, so only they seed an
     expansion; all of them expand together in one job.
     """
-    seeds = (
-        graph.where(F.col("share") > half())
-        .select(F.col("owner").alias("source"), F.col("owner").alias("company"))
-        .distinct()
-    )
-    closure = majority_closure(spark, graph) if accelerate else None
-    members = expand(spark, graph, seeds, job="control_relation", closure=closure, **kw)
+    from holdnet.operators.trees import controlled_pairs, holder_trees
+
+    trees = None if accelerate else holder_trees(spark, graph, **kw)
+    owners = (trees.graph if trees else graph).where(F.col("share") > half()).select(F.col("owner").alias("source")).distinct()
+    if trees:
+        return controlled_pairs(spark, trees, owners, job="control_relation", **kw)
+    seeds = owners.withColumn("company", F.col("source"))
+    members = expand(spark, graph, seeds, job="control_relation", closure=majority_closure(spark, graph), **kw)
     return members.where(F.col("round") > 0).select("source", F.col("company").alias("target"))
 
 
