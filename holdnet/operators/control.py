@@ -358,6 +358,8 @@ def decide_pairs(
     Targets held at most one half in total are answered without expansion, and
     a source stops expanding once all of its targets have joined.
     """
+    from holdnet.operators.trees import holder_trees, reached_targets
+
     held = graph.groupBy(F.col("owned").alias("target")).agg(F.sum("share").alias("_held"))
     open_pairs = (
         pairs.select("source", "target")
@@ -365,12 +367,14 @@ def decide_pairs(
         .where(F.col("source") != F.col("target"))
         .join(held.where(F.col("_held") > half()).select("target"), "target", "left_semi")
     )
-    seeds = open_pairs.select("source", F.col("source").alias("company")).distinct()
-    closure = majority_closure(spark, graph) if accelerate else None
-    members = expand(spark, graph, seeds, targets=open_pairs, job=job, closure=closure, **kw)
-    found = members.where(F.col("round") > 0).select(
-        "source", F.col("company").alias("target"), F.lit(True).alias("_hit")
-    )
+    if accelerate:
+        seeds = open_pairs.select("source", F.col("source").alias("company")).distinct()
+        members = expand(spark, graph, seeds, targets=open_pairs, job=job, closure=majority_closure(spark, graph), **kw)
+        found = members.where(F.col("round") > 0).select("source", F.col("company").alias("target"))
+    else:
+        trees = holder_trees(spark, graph, **kw)
+        found = reached_targets(spark, trees, open_pairs, job=job, **kw)
+    found = found.withColumn("_hit", F.lit(True))
     return pairs.join(found, ["source", "target"], "left").withColumn(
         "controls", (F.col("source") == F.col("target")) | F.coalesce(F.col("_hit"), F.lit(False))
     ).drop("_hit")
