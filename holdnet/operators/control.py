@@ -405,21 +405,20 @@ def top_group_relation(spark: SparkSession, graph: DataFrame, **kw) -> DataFrame
     only the majority owners that none of them controls. A company between a top
     and its group never expands, which leaves out most pairs of a deep group.
     """
-    state = Rounds(spark, "group_graph", {}, (graph,))
+    from holdnet.operators.trees import controlled_pairs, holder_trees
+
+    trees = holder_trees(spark, graph, **kw)
+    owners = trees.graph.where(F.col("share") > half()).select(F.col("owner").alias("source")).distinct()
+    controllable = trees.companies.select(F.col("company").alias("source"))
+    state = Rounds(spark, "free_groups_pairs", {}, (trees.graph,), resume=kw.get("resume", True))
     if state.last() is None:
-        state.write(0, "graph", graph, reread=False)
+        free = owners.join(controllable, "source", "left_anti")
+        state.write(0, "pairs", controlled_pairs(spark, trees, free, job="free_groups", **kw), reread=False)
         state.complete(0)
-    graph = state.read(0, "graph")
-    owners = graph.where(F.col("share") > half()).select(F.col("owner").alias("source")).distinct()
-    held = graph.groupBy(F.col("owned").alias("source")).agg(F.sum("share").alias("held"))
-    controllable = held.where(F.col("held") > half()).select("source")
-    pairs = lambda seeds, job: expand(spark, graph, seeds.withColumn("company", F.col("source")), job=job, stored=True, **kw).where(
-        "round > 0"
-    ).select("source", F.col("company").alias("target"))
-    free = pairs(owners.join(controllable, "source", "left_anti"), "free_groups")
+    free = state.read(0, "pairs")
     covered = free.select(F.col("target").alias("source")).distinct()
     rest = owners.join(controllable, "source", "left_semi").join(covered, "source", "left_anti")
-    return free.unionByName(pairs(rest, "circular_groups"))
+    return free.unionByName(controlled_pairs(spark, trees, rest, job="circular_groups", **kw))
 
 
 def reach(
