@@ -489,17 +489,9 @@ def controllers_of(spark: SparkSession, graph: DataFrame, t: int, accelerate: bo
         .select(F.col("owner").alias("source"))
         .distinct()
     )
-    seeds = starters.select("source", F.col("source").alias("company"))
-    targets = starters.select("source", F.lit(t).cast("bigint").alias("target"))
-    members = expand(
-        spark, sub, seeds, targets=targets, job="controllers_of", params={"t": t},
-        closure=majority_closure(spark, sub) if accelerate else None, **kw,
-    )
-    return (
-        members.where(F.col("company") == F.lit(t))
-        .select(F.lit(t).cast("bigint").alias("target"), F.col("source").alias("controller"))
-        .distinct()
-    )
+    target = F.lit(t).cast("bigint")
+    found = decide_pairs(spark, sub, starters.withColumn("target", target), job="controllers_of", accelerate=accelerate, **kw)
+    return found.where("controls").select("target", F.col("source").alias("controller"))
 
 
 def coalition_share(spark: SparkSession, graph: DataFrame, s: int, t: int, **kw) -> DataFrame:
