@@ -1,14 +1,15 @@
 """Company names that are probably one name spelled differently.
 
 Comparing all names with each other is avoided without missing a pair. A name is cut into
-two more pieces than there may be edits. An edit spoils one piece at most, so any name
-within reach holds at least two of them unchanged, each moved by no more than the letters
-inserted or deleted before it. Names meet where two pieces agree; only these are compared.
+several more pieces than there may be edits. An edit spoils one piece at most, so any name
+within reach holds all others unchanged, moved by the letters inserted or deleted before
+them. Names meet where all these pieces agree; only such names are compared. Names that
+merely have a long ending in common don't meet.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from holdnet.functions.columns import clean_name
 
 EDITS = 1
+# With more pieces a name meets fewer others, but under more keys.
+SAME_PIECES = 6
 
 
 def clean_names(firms: DataFrame) -> DataFrame:
@@ -24,25 +27,28 @@ def clean_names(firms: DataFrame) -> DataFrame:
     return firms.select("company_id", name.alias("name")).where("name <> ''")
 
 
-def _piece(i: int, pieces: int, length: Column) -> tuple[Column, Column]:
-    """Where the ``i``-th piece of a name begins, from 0, and how long it is."""
+def _shifts(edits: int, longer: int) -> list[tuple[int, ...]]:
+    """How far each of ``edits`` spoilt pieces can move what follows it, ``longer`` letters in all."""
+    steps = product(range(-edits, edits + 1), repeat=edits)
+    return [s for s in steps if sum(s) == longer and sum(map(abs, s)) <= edits]
+
+
+def _meeting_points(names: DataFrame, edits: int, longer: int) -> DataFrame:
+    """Keys under which names meet: all pieces but ``edits`` of them. With ``longer`` the pieces are
+    those that a name shorter by so many letters would have in this one."""
+    pieces, keys = edits + SAME_PIECES, []
+    length = F.length("name") - longer
     start = lambda k: F.floor(length * k / pieces).cast("int")
-    return start(i), start(i + 1) - start(i)
-
-
-def _meeting_points(names: DataFrame, edits: int, longer: int | None) -> DataFrame:
-    """Keys under which names meet: of the name's own pieces, or with ``longer`` of the pieces
-    that a name shorter by so many letters would have in it."""
-    pieces, keys = edits + 2, []
-    length = F.length("name") - (longer or 0)
-    moves = range(-((edits - longer) // 2), (edits + longer) // 2 + 1) if longer is not None else (0,)
-    text = lambda i, move: F.substring(F.col("name"), _piece(i, pieces, length)[0] + 1 + move, _piece(i, pieces, length)[1])
-    fits = lambda i, move: _piece(i, pieces, length)[0] + move >= 0
-    for i, j in combinations(range(pieces), 2):
-        for a in moves:
-            for b in moves:
-                key = F.struct(length.alias("length"), F.lit(i).alias("i"), F.lit(j).alias("j"), text(i, a).alias("a"), text(j, b).alias("b"))
-                keys.append(F.when((length >= 0) & fits(i, a) & fits(j, b), key))
+    for spoilt in combinations(range(pieces), edits):
+        for shifts in _shifts(edits, longer):
+            parts, fits, move, first = [], length >= 0, 0, 0
+            for piece, shift in [*zip(spoilt, shifts), (pieces, 0)]:
+                # The pieces between two spoilt ones stand together.
+                if piece > first:
+                    fits = fits & ((start(first) + move >= 0) | (start(first) == start(piece)))
+                    parts.append(F.substring(F.col("name"), start(first) + 1 + move, start(piece) - start(first)))
+                first, move = piece + 1, move + shift
+            keys.append(F.when(fits, F.xxhash64(length, F.lit(",".join(map(str, spoilt))), *parts)))
     return names.select("name", F.explode(F.array_distinct(F.array(*keys))).alias("key")).where("key is not null")
 
 
@@ -52,14 +58,14 @@ def similar_names(names: DataFrame, edits: int = EDITS) -> DataFrame:
     ``names`` holds each name once. Returns ``name_a, name_b, edits``, ``name_a`` being first
     by code point.
     """
-    own = _meeting_points(names, edits, None).withColumnRenamed("name", "shorter")
-    met = None
+    own = _meeting_points(names, edits, 0).withColumnRenamed("name", "shorter")
+    looking = None
     for longer in range(edits + 1):
-        found = _meeting_points(names, edits, longer).join(own, "key").where("name <> shorter")
-        pair = found.select(F.least("name", "shorter").alias("name_a"), F.greatest("name", "shorter").alias("name_b"))
-        met = pair if met is None else met.unionByName(pair)
-    apart = F.levenshtein("name_a", "name_b")
-    return met.distinct().withColumn("edits", apart).where(F.col("edits") <= edits)
+        found = _meeting_points(names, edits, longer)
+        looking = found if looking is None else looking.unionByName(found)
+    met = looking.join(own, "key").where("name <> shorter")
+    pair = met.select(F.least("name", "shorter").alias("name_a"), F.greatest("name", "shorter").alias("name_b"))
+    return pair.withColumn("edits", F.levenshtein("name_a", "name_b", edits)).where("edits >= 0").distinct()
 
 
 def match_companies(names: DataFrame, edits: int = EDITS) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from holdnet.operators.names import clean_names, match_companies
+from holdnet.operators.names import _meeting_points, clean_names, match_companies
 
 FIRMS = "company_id bigint, name string"
 
@@ -48,3 +48,11 @@ def test_spelling_of_case_and_white_space(spark):
     rows = [(1, " Groß  Bau\tAG "), (2, "GROSS BAU AG"), (3, None), (4, "  "), (5, ""), (6, "Gros Bau AG")]
     found = match_companies(clean_names(spark.createDataFrame(rows, FIRMS))).collect()
     assert set(map(tuple, found)) == {("GROSS BAU AG", "GROSS BAU AG", 0, 2, 2), ("GROS BAU AG", "GROSS BAU AG", 1, 1, 2)}
+
+
+def test_a_common_ending_does_not_bring_names_together(spark):
+    """Made-up names of equal length."""
+    rng = random.Random(5)
+    names = {"".join(rng.choices("ABCDEFGHIJKLMNOPRSTUVW", k=10)) + " INTERNATIONAL HOLDING GMBH" for _ in range(200)}
+    points = _meeting_points(spark.createDataFrame([(n,) for n in names], "name string"), 1, 0)
+    assert points.groupBy("key").count().agg({"count": "max"}).first()[0] == 1
