@@ -93,16 +93,17 @@ def mutual_holdings(graph: DataFrame) -> DataFrame:
 
 
 def unregistered_companies(rows: DataFrame, firms: DataFrame) -> DataFrame:
-    """Companies on register rows without a registry entry, with their rows and sites."""
+    """Companies on register rows without a registry entry, with their rows and sites.
+
+    Rows are counted first, so that a company on very many of them is looked up once.
+    """
     ends = rows.select(
         "site", F.explode(F.array_distinct(F.array("owner", "owned"))).alias("company")
     )
+    per_site = ends.groupBy("company", "site").agg(F.count(F.lit(1)).alias("n"))
+    listed = per_site.groupBy("company").agg(F.sum("n").alias("row_count"), F.count("site").alias("sites"))
     known = firms.select(F.col("company_id").alias("company"))
-    return (
-        ends.join(known, "company", "left_anti")
-        .groupBy("company")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("site").alias("sites"))
-    )
+    return listed.join(known, "company", "left_anti").select("company", "row_count", "sites")
 
 
 def widest_holders(graph: DataFrame, k: int = 100) -> DataFrame:
