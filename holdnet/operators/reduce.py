@@ -27,6 +27,10 @@ from holdnet.state import RoundLimitError, Rounds
 
 DEFAULT_MAX_ROUNDS = 10_000
 PRUNE, CONTRACT = "prune", "contract"
+# In a graph of more stakes than this, pruning looks only at companies that lost a stake in the round
+# before, if they are fewer than one for so many stakes. That costs two more writes a round.
+LARGE_GRAPH = 500_000
+FEW_TOUCHED = 8
 
 
 def prune_step(graph: DataFrame, roles: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -182,8 +186,15 @@ class Reduction:
             if cur["n"] == prev["n"] and cur["pos"] == 0:
                 continue  # the step that ended pruning removed nothing
             phase = PRUNE if prev["phase"] == 0 else CONTRACT
-            before = endpoints(self.rounds.read(k, "g"), keys)
-            after = endpoints(self.rounds.read(cur["round"], "g"), keys)
+            after = self.rounds.read(cur["round"], "g")
+            if cur.get("touched") is not None:
+                # Only a company that lost a stake can have lost its last one.
+                gone, touched = self.rounds.read(k, "gone"), self.rounds.read(cur["round"], "touched")
+                before = gone.select(*keys, "company").union(touched.select(*keys, "company")).distinct()
+                owners, owned = (_stakes_at(after, touched, end, keys).select(*keys, F.col(end).alias("company")) for end in ("owner", "owned"))
+                after = owners.union(owned)
+            else:
+                before, after = endpoints(self.rounds.read(k, "g"), keys), endpoints(after, keys)
             gone = before.join(after, [*keys, "company"], "left_anti").where(
                 ~F.col("company").isin(*self.ids)
             )
@@ -254,12 +265,21 @@ def reduce_graph(
             raise RoundLimitError(f"{job}: no fixpoint after {max_rounds} rounds")
         g = rounds.read(k, "g")
         if phase == 0:
-            # one write per pruning round: the pruned graph; no stake lost means no
-            # company was removable, since every company has a stake
-            roles = classify(g, list(keys), s, t, bnd).select(*keys, "company", "role")
+            # no stake lost means no company was removable, since every company has a stake
+            touched = None
+            if cur.get("touched") is not None and cur["touched"] * FEW_TOUCHED < cur["n"]:
+                touched = rounds.read(k, "touched")
+            roles = _roles_after_pruning(g, touched, list(keys), s, t, bnd)
+            large = cur["n"] > LARGE_GRAPH
+            if large:
+                # Written first, few companies are known to be few, and the graph stays where it is.
+                roles = rounds.write(k, "gone", roles.where(F.col("role") == REMOVABLE))
             m = _write_graph(rounds, k + 1, prune_step(g, roles, list(keys)))
             if m == cur["n"]:
                 rounds.complete(k + 1, phase=1, pos=0, fin=1 if prune_only else 0, n=m)
+            elif large:
+                n_touched = _write_touched(rounds, k + 1, g, roles, list(keys))
+                rounds.complete(k + 1, phase=0, pos=rnd + 1, fin=0, n=m, touched=n_touched)
             else:
                 rounds.complete(k + 1, phase=0, pos=rnd + 1, fin=0, n=m)
             steps = rounds.progress()
@@ -294,6 +314,33 @@ def reduce_graph(
     return Reduction(rounds, keys, ids, done)
 
 
+def _stakes_at(graph: DataFrame, companies: DataFrame, end: str, keys: Keys, how: str = "left_semi") -> DataFrame:
+    return graph.join(companies.select(*keys, F.col("company").alias(end)), [*keys, end], how)
+
+
+def _roles_after_pruning(
+    graph: DataFrame, touched: DataFrame | None, keys: Keys, s: int | None, t: int | None, boundary: DataFrame | None
+) -> DataFrame:
+    """Roles of the companies that lost a stake last round (``touched``); no other role can have changed."""
+    if touched is None:
+        return classify(graph, keys, s, t, boundary).select(*keys, "company", "role")
+    into = _stakes_at(graph, touched, "owned", keys)
+    out = _stakes_at(_stakes_at(graph, touched, "owner", keys), touched, "owned", keys, "left_anti")
+    if boundary is not None:
+        boundary = boundary.join(touched, [*keys, "company"], "left_semi")
+    roles = classify(into.unionByName(out), keys, s, t, boundary).select(*keys, "company", "role")
+    return roles.join(touched, [*keys, "company"], "left_semi")
+
+
+def _write_touched(rounds: Rounds, k: int, graph: DataFrame, gone: DataFrame, keys: Keys) -> int:
+    """Write the companies at the other end of the stakes that went with ``gone``, and return their number."""
+    held = _stakes_at(graph, gone, "owner", keys).select(*keys, F.col("owned").alias("company"))
+    holders = _stakes_at(graph, gone, "owned", keys).select(*keys, F.col("owner").alias("company"))
+    obs = Observation(f"touched{k}")
+    rounds.write(k, "touched", held.union(holders).distinct().observe(obs, F.count(F.lit(1)).alias("n")), reread=False)
+    return int(obs.get["n"])
+
+
 def _write_graph(rounds: Rounds, k: int, g: DataFrame) -> int:
     obs = Observation(f"g{k}")
     rounds.write(k, "g", g.observe(obs, F.count(F.lit(1)).alias("n")), reread=False)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import brute
 from graphs import SCHEMA, TWO_SITE, random_graph
 from holdnet.operators import graph as G
-from holdnet.operators import sites
+from holdnet.operators import reduce, sites
 from holdnet.operators.control import whole_graph
 from holdnet.operators.reduce import reduce_graph
 from holdnet.sources.register import to_stakes
@@ -152,3 +152,24 @@ def test_a_company_goes_with_its_last_stake(spark):
     g = spark.createDataFrame([(20, 21, Decimal("0.6")), (21, 22, Decimal("0.6"))], "owner bigint, owned bigint, share decimal(18,12)")
     trace = reduce_graph(spark, g, 1, 11).trace().collect()
     assert {(r.phase, r.round, r.company, r.outcome) for r in trace} == {("prune", 1, c, "removed") for c in (20, 21, 22)}
+
+
+def test_pruning_around_lost_stakes_equals_pruning_the_whole_graph(spark, monkeypatch):
+    """Large graphs look only at companies that lost a stake; here small ones do so too."""
+    rng = random.Random(17)
+    data = [(gid, o, d, Decimal(w)) for gid in range(40) for o, d, w in random_graph(rng, 9, rng.randint(6, 18))]
+    data += [(40, i, i + 1, Decimal(".6")) for i in range(3, 9)]
+    rows = spark.createDataFrame(data, "gid int, owner bigint, owned bigint, share decimal(18,12)")
+    g = G.consolidate(rows, ("gid",)).cache()
+    boundary = g.where("owned % 4 = 0").select("gid", F.col("owned").alias("company")).distinct()
+
+    def reduced():
+        red = reduce_graph(spark, g, 1, 2, keys=("gid",), boundary=boundary, resume=False)
+        return sorted(map(tuple, red.graph.collect())), sorted(map(tuple, red.trace().collect())), red.steps
+
+    graph, trace, _ = reduced()
+    monkeypatch.setattr(reduce, "LARGE_GRAPH", 0)
+    monkeypatch.setattr(reduce, "FEW_TOUCHED", 0)
+    graph_around, trace_around, steps = reduced()
+    assert graph_around == graph and trace_around == trace
+    assert sum("touched" in step for step in steps) > 1
