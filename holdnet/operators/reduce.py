@@ -31,6 +31,9 @@ PRUNE, CONTRACT = "prune", "contract"
 # before, if they are fewer than one for so many stakes. That costs two more writes a round.
 LARGE_GRAPH = 500_000
 FEW_TOUCHED = 8
+# Contraction does so too, and where fewer than one company for so many stakes goes, it leaves the stakes
+# of all others as they are.
+FEW_GONE = 50
 
 
 def prune_step(graph: DataFrame, roles: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -148,6 +151,19 @@ def contract_step(graph: DataFrame, roles: DataFrame, controllers: DataFrame, ke
     )
 
 
+def _contract_few(rounds: Rounds, k: int, graph: DataFrame, gone: DataFrame, controllers: DataFrame, keys: Keys) -> DataFrame:
+    """:func:`contract_step` where few companies are ``gone``: only pairs that inherit a stake are summed anew."""
+    pair = [*keys, "owner", "owned"]
+    left = _stakes_at(graph, gone, "owned", keys, "left_anti")
+    heirs = controllers.select(*keys, F.col("company").alias("owner"), "controller")
+    moved = left.join(heirs, [*keys, "owner"]).select(*keys, F.col("controller").alias("owner"), "owned", "share")
+    moved = rounds.write(k, "moved", moved.where("owner <> owned"))
+    left = _stakes_at(left, gone, "owner", keys, "left_anti").select(*pair, "share")
+    both = left.join(moved.select(*pair), pair, "left_semi").unionByName(moved)
+    summed = both.groupBy(*pair).agg(F.sum("share").cast(SHARE).alias("share"))
+    return left.join(moved.select(*pair), pair, "left_anti").unionByName(summed)
+
+
 def surviving_companies(roles: DataFrame, ids: tuple[int, ...]) -> DataFrame:
     """Companies left after one contraction round: the kept ones plus ``ids`` (s and t)."""
     kept = roles.where(F.col("role") == KEPT).select("company", "role")
@@ -194,7 +210,9 @@ class Reduction:
                 owners, owned = (_stakes_at(after, touched, end, keys).select(*keys, F.col(end).alias("company")) for end in ("owner", "owned"))
                 after = owners.union(owned)
             else:
-                before, after = endpoints(self.rounds.read(k, "g"), keys), endpoints(after, keys)
+                # The first contraction gave every company a role.
+                before = endpoints(self.rounds.read(k, "g"), keys) if phase == PRUNE else self.rounds.read(k, "roles").select(*keys, "company")
+                after = endpoints(after, keys)
             gone = before.join(after, [*keys, "company"], "left_anti").where(
                 ~F.col("company").isin(*self.ids)
             )
@@ -264,13 +282,13 @@ def reduce_graph(
         if k >= max_rounds:
             raise RoundLimitError(f"{job}: no fixpoint after {max_rounds} rounds")
         g = rounds.read(k, "g")
+        touched = None
+        if cur.get("touched") is not None and cur["touched"] * FEW_TOUCHED < cur["n"]:
+            touched = rounds.read(k, "touched")
+        roles = _changed_roles(g, touched, list(keys), s, t, bnd)
+        large = cur["n"] > LARGE_GRAPH
         if phase == 0:
             # no stake lost means no company was removable, since every company has a stake
-            touched = None
-            if cur.get("touched") is not None and cur["touched"] * FEW_TOUCHED < cur["n"]:
-                touched = rounds.read(k, "touched")
-            roles = _roles_after_pruning(g, touched, list(keys), s, t, bnd)
-            large = cur["n"] > LARGE_GRAPH
             if large:
                 # Written first, few companies are known to be few, and the graph stays where it is.
                 roles = rounds.write(k, "gone", roles.where(F.col("role") == REMOVABLE))
@@ -285,7 +303,6 @@ def reduce_graph(
             steps = rounds.progress()
             continue
         obs = Observation(f"roles{k}")
-        roles = classify(g, list(keys), s, t, bnd).select(*keys, "company", "role", "parent")
         rounds.write(
             k,
             "roles",
@@ -302,10 +319,20 @@ def reduce_graph(
             rounds.complete(k + 1, phase=phase, pos=rnd, fin=1, n=cur["n"])
             steps = rounds.progress()
             break
+        # After the first contraction, companies that didn't get a new role are all kept or protected.
+        few = touched is not None or (large and rnd > 0 and (n_rem + n_abs) * FEW_GONE < cur["n"])
+        if few:
+            gone = rounds.write(k, "gone", roles.where(F.col("role").isin(REMOVABLE, ABSORBABLE)))
+            roles = _with_kept_parents(gone, list(keys))
         ctl = resolve_controllers(spark, roles, list(keys), rounds, tag=f"ptr{k}")
         ctl = rounds.write(k, "ctl", ctl)
-        m = _write_graph(rounds, k + 1, contract_step(g, roles, ctl, list(keys)))
-        rounds.complete(k + 1, phase=phase, pos=rnd + 1, fin=0, n=m)
+        if few:
+            m = _write_graph(rounds, k + 1, _contract_few(rounds, k, g, gone, ctl, list(keys)))
+            n_touched = _write_touched(rounds, k + 1, g, gone, list(keys))
+            rounds.complete(k + 1, phase=phase, pos=rnd + 1, fin=0, n=m, touched=n_touched)
+        else:
+            m = _write_graph(rounds, k + 1, contract_step(g, roles, ctl, list(keys)))
+            rounds.complete(k + 1, phase=phase, pos=rnd + 1, fin=0, n=m)
         steps = rounds.progress()
     # a final marker without a graph only records that its step was the fixpoint
     done = [x for x in steps if not x["fin"]]
@@ -318,20 +345,27 @@ def _stakes_at(graph: DataFrame, companies: DataFrame, end: str, keys: Keys, how
     return graph.join(companies.select(*keys, F.col("company").alias(end)), [*keys, end], how)
 
 
-def _roles_after_pruning(
+def _changed_roles(
     graph: DataFrame, touched: DataFrame | None, keys: Keys, s: int | None, t: int | None, boundary: DataFrame | None
 ) -> DataFrame:
     """Roles of the companies that lost a stake last round (``touched``); no other role can have changed."""
     if touched is None:
-        return classify(graph, keys, s, t, boundary).select(*keys, "company", "role")
+        return classify(graph, keys, s, t, boundary).select(*keys, "company", "role", "parent")
     into = _stakes_at(graph, touched, "owned", keys)
     out = _stakes_at(_stakes_at(graph, touched, "owner", keys), touched, "owned", keys, "left_anti")
     if boundary is not None:
         boundary = boundary.join(touched, [*keys, "company"], "left_semi")
-    roles = classify(into.unionByName(out), keys, s, t, boundary).select(*keys, "company", "role")
+    roles = classify(into.unionByName(out), keys, s, t, boundary).select(*keys, "company", "role", "parent")
     return roles.join(touched, [*keys, "company"], "left_semi")
 
 
+def _with_kept_parents(gone: DataFrame, keys: Keys) -> DataFrame:
+    """The roles in ``gone`` and those of the holders named there, which are kept if they aren't ``gone`` too."""
+    holders = gone.where(F.col("role") == ABSORBABLE).select(*keys, F.col("parent").alias("company")).distinct()
+    kept = holders.join(gone, [*keys, "company"], "left_anti")
+    return gone.unionByName(kept.withColumn("role", F.lit(KEPT)).withColumn("parent", F.lit(None).cast("bigint")))
+
+
 def _write_touched(rounds: Rounds, k: int, graph: DataFrame, gone: DataFrame, keys: Keys) -> int:
     """Write the companies at the other end of the stakes that went with ``gone``, and return their number."""
     held = _stakes_at(graph, gone, "owner", keys).select(*keys, F.col("owned").alias("company"))

@@ -173,3 +173,26 @@ def test_pruning_around_lost_stakes_equals_pruning_the_whole_graph(spark, monkey
     graph_around, trace_around, steps = reduced()
     assert graph_around == graph and trace_around == trace
     assert sum("touched" in step for step in steps) > 1
+
+
+def test_contracting_around_lost_stakes_equals_contracting_the_whole_graph(spark, monkeypatch):
+    """After the first contraction, large graphs look only at companies that lost a stake; here a small one does so too."""
+    rng = random.Random(23)
+    data = [(gid, o, d, Decimal(w)) for gid in range(40) for o, d, w in random_graph(rng, 12, rng.randint(14, 30))]
+    # 1 absorbs 4 and so gets over half of 6, absorbs 6 and so gets over half of 7, and so on.
+    data += [(40, 1, 4, Decimal(".6")), (40, 9, 10, Decimal(".3"))]
+    data += [(40, o, d, Decimal(".3")) for d in range(6, 10) for o in (1, 4 if d == 6 else d - 1)]
+    rows = spark.createDataFrame(data, "gid int, owner bigint, owned bigint, share decimal(18,12)")
+    g = G.consolidate(rows, ("gid",)).cache()
+    boundary = g.where("owned % 5 = 0").select("gid", F.col("owned").alias("company")).distinct()
+
+    def reduced():
+        red = reduce_graph(spark, g, 1, 2, keys=("gid",), boundary=boundary, prune_first=False, resume=False)
+        return sorted(map(tuple, red.graph.collect())), sorted(map(tuple, red.trace().collect())), red.steps
+
+    graph, trace, _ = reduced()
+    for name in ("LARGE_GRAPH", "FEW_TOUCHED", "FEW_GONE"):
+        monkeypatch.setattr(reduce, name, 0)
+    graph_around, trace_around, steps = reduced()
+    assert graph_around == graph and trace_around == trace
+    assert sum("touched" in step for step in steps) > 2
