@@ -569,11 +569,17 @@ def ultimate_parents(relation: DataFrame) -> DataFrame:
     )
 
 
+def group_members(relation: DataFrame) -> DataFrame:
+    """Each top company with the number of companies it controls: ``parent, members``."""
+    groups = relation.join(top_companies(relation), "source", "left_semi")
+    return groups.groupBy(F.col("source").alias("parent")).agg(F.count(F.lit(1)).alias("members"))
+
+
 def corporate_groups(relation: DataFrame, rows: DataFrame) -> DataFrame:
     """Each top company with the size of its group and the sites the group touches."""
     tops = top_companies(relation)
     groups = relation.join(tops, "source", "left_semi")
-    members = groups.groupBy(F.col("source").alias("parent")).agg(F.count(F.lit(1)).alias("members"))
+    members = group_members(relation)
     involved = groups.select(F.col("source").alias("parent"), F.col("target").alias("company")).unionByName(
         tops.select(F.col("source").alias("parent"), F.col("source").alias("company"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdnet import state
 from holdnet.operators import control
 from holdnet.operators.history import decide_as_asked
+from holdnet.plans import queries
 
 LENGTH = 40
 CHAIN = [(i, i + 1) for i in range(1, LENGTH)]
@@ -47,6 +48,14 @@ def test_sources_without_a_majority_do_not_expand(spark, tmp_path):
     assert {r.source for r in rows.select("source").distinct().collect()} == {1, 2}
 
 
+def test_ranking_groups_does_not_look_up_their_sites(spark, tmp_path):
+    rows = chain(spark).selectExpr("'s' site", "owner", "owned", "share", "'N' kind", "timestamp'2025-01-01' filed_at")
+    rows.write.parquet(str(tmp_path / "holdings.parquet"))
+    ranked = queries.biggest_groups(spark, str(tmp_path))
+    assert [tuple(r) for r in ranked.collect()] == [(1, 1, LENGTH - 1)]
+    assert not [file for file in ranked.inputFiles() if "holdings.parquet" in file]
+
+
 def test_pairs_in_few_rounds(spark):
     pairs = spark.createDataFrame([(1, LENGTH), (LENGTH, 1), (5, 30)], "source bigint, target bigint")
     found = {(r.source, r.target): r.controls for r in control.decide_pairs(spark, chain(spark), pairs, max_rounds=9).collect()}
