@@ -50,6 +50,12 @@ def held_periods(stakes: DataFrame, members: DataFrame) -> DataFrame:
     return periods.where("above").select("company", "since", "until", length.alias("covered"))
 
 
+def _latest(rounds: Rounds, r: int) -> DataFrame:
+    """The periods of all members after round ``r``; a round only stores those of companies whose periods grew."""
+    newest = F.max("round").over(Window.partitionBy("company"))
+    return rounds.read_upto(r, "periods").withColumn("newest", newest).where("round = newest").drop("round", "newest")
+
+
 def control_periods(
     spark: SparkSession, register: DataFrame, changes: DataFrame, s: int,
     max_rounds: int = DEFAULT_MAX_ROUNDS, resume: bool = True,
@@ -66,7 +72,7 @@ def control_periods(
         since, until = _micros("valid_from", ALWAYS).alias("since"), _micros("valid_to", NEVER).alias("until")
         rounds.write(0, "stakes", stakes.select("owner", "owned", "share", since, until), reread=False)
         whole = [F.lit(s).cast("bigint").alias("company"), F.lit(ALWAYS).alias("since"), F.lit(NEVER).alias("until"), F.lit(NEVER).alias("covered")]
-        rounds.write(0, "periods", spark.range(1).select(*whole, F.lit(True).alias("grew")), reread=False)
+        rounds.write(0, "periods", spark.range(1).select(*whole), reread=False)
         rounds.complete(0, grew=1)
         last = rounds.last()
     stakes = rounds.read(0, "stakes")
@@ -75,20 +81,19 @@ def control_periods(
         r += 1
         if r > max_rounds:
             raise RoundLimitError(f"control_periods: no fixpoint after {max_rounds} rounds")
-        known = rounds.read(r - 1, "periods")
-        grown = known.where("grew").select(F.col("company").alias("owner")).distinct()
-        touched = stakes.join(grown, "owner", "left_semi").select("owned").distinct()
+        # Both are read from tables of their own. Few companies are then known to be few, and the stakes stay where they are.
+        grown = rounds.read(r - 1, "periods").select(F.col("company").alias("owner")).distinct()
+        touched = rounds.write(r, "touched", stakes.join(grown, "owner", "left_semi").select("owned").distinct())
+        known = _latest(rounds, r - 1)
         found = held_periods(stakes.join(touched, "owned", "left_semi"), known)
         # Periods only ever grow, so an equal length means equal periods.
         before = known.select("company", F.col("covered").alias("covered_before")).distinct()
-        found = found.join(before, "company", "left").withColumn("grew", ~F.col("covered").eqNullSafe(F.col("covered_before")))
-        rest = known.join(touched, F.col("company") == F.col("owned"), "left_anti").withColumn("grew", F.lit(False))
+        found = found.join(before, "company", "left").where(~F.col("covered").eqNullSafe(F.col("covered_before")))
         seen = Observation(f"periods{r}")
-        state = found.drop("covered_before").unionByName(rest).observe(seen, F.count_if("grew").alias("grew"))
-        rounds.write(r, "periods", state, reread=False)
+        rounds.write(r, "periods", found.drop("covered_before").observe(seen, F.count(F.lit(1)).alias("grew")), reread=False)
         rounds.complete(r, grew=seen.get["grew"])
         last = rounds.last()
-    return rounds.read(r, "periods").where(F.col("company") != s).select(
+    return _latest(rounds, r).where(F.col("company") != s).select(
         F.lit(s).cast("bigint").alias("source"), "company",
         _timestamp("since").alias("valid_from"), _timestamp("until").alias("valid_to"),
     )

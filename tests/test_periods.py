@@ -8,7 +8,7 @@ import brute
 from graphs import random_graph, stake_rows
 from holdnet.operators.periods import control_periods
 from holdnet.plans import queries as q
-from holdnet.state import RoundLimitError
+from holdnet.state import RoundLimitError, use_state_dir
 
 REGISTER = "site string, owner bigint, owned bigint, share decimal(18,12), kind string, filed_at timestamp"
 CHANGES = (
@@ -81,3 +81,15 @@ def test_register_at_some_times(spark, sf0001):
         s = found[0].source
         expected = {r.company for r in q.control.control_set(spark, q._graph_as_of(spark, sf0001, ts), s).collect()}
         assert {r.company for r in found if (not r.valid_from or plain(r.valid_from) <= ts) and (not r.valid_to or ts < plain(r.valid_to))} == expected
+
+
+def test_rounds_store_only_companies_whose_periods_grew(spark, tmp_path):
+    register, changes = history(spark, [(i, i + 1, 0.6) for i in range(1, 5)], [(3, 2, 3, 0.4)])
+    use_state_dir(str(tmp_path))
+    try:
+        found = periods(control_periods(spark, register, changes, 1))
+    finally:
+        use_state_dir(None)
+    assert found == {2: [(None, None)], 3: [(None, 3)], 4: [(None, 3)], 5: [(None, 3)]}
+    stored = spark.read.parquet(*map(str, tmp_path.glob("control_periods-*/periods")))
+    assert sorted((r["round"], r.company) for r in stored.collect()) == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)]
